@@ -69,4 +69,4 @@ def epoch_seconds(c) -> Column:
 
 def strip_text(c) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), r"\A\s+|\s+\z", "")

@@ -13,6 +13,8 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
@@ -51,5 +53,18 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One input table of a tables folder."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """One input table of a tables folder.
+
+    Times in the tables carry no zone and are UTC by definition; zone-less
+    timestamp columns are read as TIMESTAMP so that they compare and combine
+    with parsed event times (the session zone is UTC, so values are unchanged).
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return df.select(
+        *[
+            F.col(f.name).cast("timestamp").alias(f.name)
+            if isinstance(f.dataType, T.TimestampNTZType)
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
