@@ -114,3 +114,4 @@ SELECT user_id AS USER_ID, product_id AS ITEM_ID, event_type AS EVENT_TYPE,
 FROM silver
 WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND event_type IS NOT NULL AND "timestamp" IS NOT NULL
 """
+

@@ -28,15 +28,13 @@ def read_zone(spark: SparkSession, path, schema=None) -> DataFrame:
 
 
 # CSV options that keep text intact through a write and a read: doubled
-# quotes as the escape, white space at the edges kept, empty text quoted.
+# quotes as the escape, white space at the edges kept.
 CSV_TEXT_OPTIONS = {
     "header": True,
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "emptyValue": '""',
-    "lineSep": "\n",
 }
 
 
@@ -49,13 +47,10 @@ def export_interactions(inter: DataFrame, path: str, single_file: bool = False)
     out = inter.select(*[F.col(f.name).cast(f.dataType) for f in INTERACTIONS.fields])
     if single_file:
         out = out.repartition(1)
+    # Every field quoted, so empty text is written as "" and reads back as empty text.
     out.write.mode("overwrite").options(**CSV_TEXT_OPTIONS).option("quoteAll", True).csv(path)
 
 
-class ImportError_(ValueError):
-    """The interactions export does not match its declared schema."""
-
-
 def read_interactions_csv(spark: SparkSession, path) -> DataFrame:
     """Read an interactions export against the declared four-field schema.
 
