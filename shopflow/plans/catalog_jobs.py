@@ -95,3 +95,29 @@ def incremental_daily_sales(spark: SparkSession, tables_dir: str, cutoff: dateti
     silver, keys, gold = save(inc.first_run(early), 1)
     silver, keys, gold = save(inc.fold_in(silver, keys, gold, late), 2)
     return gold
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): the catalog the zones register, column by column.
+
+ZONE_CATALOG_SQL = """
+SELECT * FROM (VALUES
+  ('bronze_dataset', 'user_id', 'string', 1), ('bronze_dataset', 'product_id', 'string', 2),
+  ('bronze_dataset', 'event_type', 'string', 3), ('bronze_dataset', 'timestamp', 'string', 4),
+  ('bronze_dataset', 'event_date', 'string', 5), ('bronze_dataset', 'product_name', 'string', 6),
+  ('bronze_dataset', 'category', 'string', 7), ('bronze_dataset', 'price', 'string', 8),
+  ('bronze_dataset', 'rating', 'string', 9),
+  ('silver_cleaned_data', 'ingest_seq', 'bigint', 1), ('silver_cleaned_data', 'user_id', 'string', 2),
+  ('silver_cleaned_data', 'product_id', 'string', 3), ('silver_cleaned_data', 'event_type', 'string', 4),
+  ('silver_cleaned_data', 'timestamp', 'timestamp', 5), ('silver_cleaned_data', 'event_date', 'timestamp', 6),
+  ('silver_cleaned_data', 'product_name', 'string', 7), ('silver_cleaned_data', 'category', 'string', 8),
+  ('silver_cleaned_data', 'price', 'float', 9), ('silver_cleaned_data', 'rating', 'float', 10),
+  ('gold_forecast_ready', 'product_id', 'string', 1), ('gold_forecast_ready', 'event_date', 'timestamp', 2),
+  ('gold_forecast_ready', 'daily_sales', 'bigint', 3), ('gold_forecast_ready', 'avg_price', 'double', 4),
+  ('gold_forecast_ready', 'avg_rating', 'double', 5), ('gold_forecast_ready', 'day_of_week', 'int', 6),
+  ('gold_forecast_ready', 'month', 'int', 7), ('gold_forecast_ready', 'product_name', 'string', 8),
+  ('gold_forecast_ready', 'category', 'string', 9),
+  ('gold_recommendations_ready', 'USER_ID', 'string', 1), ('gold_recommendations_ready', 'ITEM_ID', 'string', 2),
+  ('gold_recommendations_ready', 'EVENT_TYPE', 'string', 3), ('gold_recommendations_ready', 'TIMESTAMP', 'bigint', 4)
+) AS t(table_name, column_name, data_type, position)
+"""

@@ -17,7 +17,7 @@ from shopflow.operators import forecast as fc
 from shopflow.operators import inventory as inv
 from shopflow.operators import sales
 from shopflow.plans.workspace import prepare_session, read_table, run_folder
-from shopflow.plans.zone_jobs import daily_sales_table, run_build_daily_sales, source_events
+from shopflow.plans.zone_jobs import DAILY_SALES_SQL, daily_sales_table, run_build_daily_sales, source_events
 from shopflow.sources.zones import read_zone, write_zone
 
 # The scheduled daily run: 01:00 on the day after the feed's last event day.
@@ -170,3 +170,193 @@ def model_vs_mean_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = latest_model_forecasts(spark, tables_dir)
     mean = fc.forecast_demand(daily_sales_table(spark, tables_dir), HORIZON_DAYS)
     return fc.model_vs_mean_forecast(latest, mean)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what these jobs return, over the source
+# tables registered as views under their names. Tests compare the jobs with it.
+
+PRODUCT_SUMMARY_SQL = f"""
+WITH daily AS ({DAILY_SALES_SQL})
+SELECT product_id,
+  struct_extract(arg_min({{'n': product_name, 'c': category}}, coalesce(event_date, TIMESTAMP '9999-12-31')), 'n') AS product_name,
+  struct_extract(arg_min({{'n': product_name, 'c': category}}, coalesce(event_date, TIMESTAMP '9999-12-31')), 'c') AS category,
+  sum(daily_sales)::BIGINT AS recent_sales_count
+FROM daily WHERE product_id IS NOT NULL
+GROUP BY product_id
+"""
+
+FIRST_PRODUCTS_SQL = f"SELECT * FROM ({PRODUCT_SUMMARY_SQL}) ORDER BY product_id LIMIT 4"
+
+CATEGORY_DAILY_SALES_SQL = f"""
+WITH daily AS ({DAILY_SALES_SQL})
+SELECT category, event_date, sum(daily_sales)::BIGINT AS units, count(*)::BIGINT AS products
+FROM daily GROUP BY category, event_date
+"""
+
+FORECAST_DEMAND_SQL = f"""
+WITH daily AS ({DAILY_SALES_SQL}),
+d AS (SELECT * FROM daily WHERE product_id IS NOT NULL AND event_date IS NOT NULL),
+span AS (SELECT max(event_date)::DATE AS hi FROM d),
+u AS (
+  SELECT product_id,
+         sum(CASE WHEN event_date::DATE BETWEEN hi - 27 AND hi THEN daily_sales ELSE 0 END)::BIGINT AS units
+  FROM d, span GROUP BY product_id
+)
+SELECT product_id, units, 28 AS days, ((14 * units + 28) // 56)::BIGINT AS forecasted_demand FROM u
+"""
+
+FORECAST_BACKTEST_SQL = f"""
+WITH daily AS ({DAILY_SALES_SQL}),
+d AS (SELECT product_id, event_date::DATE AS day, daily_sales FROM daily
+      WHERE product_id IS NOT NULL AND event_date IS NOT NULL),
+o AS (SELECT unnest(generate_series(DATE '2026-05-04', DATE '2026-05-24', INTERVAL 1 DAY))::DATE AS a),
+p AS (SELECT DISTINCT product_id FROM d),
+s AS (
+  SELECT p.product_id, o.a,
+    (SELECT coalesce(sum(daily_sales), 0) FROM d WHERE d.product_id = p.product_id AND d.day BETWEEN o.a - 27 AND o.a) AS units,
+    (SELECT coalesce(sum(daily_sales), 0) FROM d WHERE d.product_id = p.product_id AND d.day BETWEEN o.a + 1 AND o.a + 7) AS actual
+  FROM p, o
+)
+SELECT product_id, a AS as_of, units::BIGINT AS units, ((14 * units + 28) // 56)::BIGINT AS forecast,
+       actual::BIGINT AS actual, abs((14 * units + 28) // 56 - actual)::BIGINT AS abs_error
+FROM s WHERE units > 0 OR actual > 0
+"""
+
+RENDER_PROMPTS_SQL = f"""
+SELECT product_id,
+  'Product: ' || coalesce(product_name, '') || chr(10) || 'Category: ' || coalesce(category, '') || chr(10)
+  || 'Recent Sales Count: ' || recent_sales_count::VARCHAR || chr(10) || chr(10)
+  || 'Predict how many units will sell in the next 7 days. Reply with the unit count only.' AS prompt
+FROM ({PRODUCT_SUMMARY_SQL})
+"""
+
+CURRENT_STOCK_SQL = """
+WITH c AS (SELECT * FROM stock_counts WHERE on_hand IS NOT NULL),
+l AS (SELECT product_id, location, max(counted_at) AS t FROM c GROUP BY product_id, location),
+v AS (
+  SELECT c.product_id, c.location, min(c.on_hand) AS on_hand, l.t
+  FROM c JOIN l ON c.product_id = l.product_id AND c.location = l.location AND c.counted_at = l.t
+  GROUP BY c.product_id, c.location, l.t
+)
+SELECT product_id, sum(on_hand)::BIGINT AS current_stock, count(*)::INTEGER AS locations, max(t) AS last_counted_at
+FROM v GROUP BY product_id
+"""
+
+
+def _money(col: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({col}, '\\s*[+-]?[0-9]+(\\.[0-9]+)?\\s*') "
+        f"THEN TRY_CAST(trim({col}) AS DECIMAL(18,4)) END"
+    )
+
+
+BUILD_INVENTORY_SQL = f"""
+WITH f AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY ingest_seq) AS _rn
+    FROM shop_events WHERE product_id IS NOT NULL AND product_id <> ''
+  ) WHERE _rn = 1
+),
+stock AS ({CURRENT_STOCK_SQL}),
+loaded AS (
+  SELECT f.product_id, f.product_name, f.category, {_money('f.price')} AS price, {_money('f.rating')} AS rating,
+         s.current_stock::INTEGER AS current_stock, 0::BIGINT AS forecasted_demand, NULL::TIMESTAMP AS "timestamp"
+  FROM f LEFT JOIN stock s ON s.product_id = f.product_id
+)
+SELECT product_id, product_name, category, price, rating, current_stock, forecasted_demand, "timestamp"
+FROM inventory WHERE product_id NOT IN (SELECT product_id FROM loaded)
+UNION ALL SELECT * FROM loaded
+"""
+
+
+def _upsert_sql(forecasts: str, run_ts: str) -> str:
+    """Inventory with (product_id, fd) forecasts upserted at ``run_ts`` (SQL text)."""
+    return f"""
+SELECT coalesce(i.product_id, f.product_id) AS product_id, i.product_name, i.category, i.price, i.rating,
+       i.current_stock,
+       CASE WHEN f.product_id IS NOT NULL THEN f.fd ELSE i.forecasted_demand END AS forecasted_demand,
+       CASE WHEN f.product_id IS NOT NULL THEN {run_ts} ELSE i."timestamp" END AS "timestamp"
+FROM inventory i FULL OUTER JOIN ({forecasts}) f ON i.product_id = f.product_id
+"""
+
+
+MEAN_FORECASTS_SQL = f"""
+WITH daily AS ({DAILY_SALES_SQL}),
+d AS (SELECT * FROM daily WHERE product_id IS NOT NULL AND event_date IS NOT NULL),
+span AS (SELECT (max(event_date)::DATE - min(event_date)::DATE + 1) AS days FROM d),
+u AS (SELECT product_id, sum(daily_sales) AS units FROM d GROUP BY product_id)
+SELECT product_id, ((14 * units + days) // (2 * days))::BIGINT AS fd FROM u, span
+"""
+
+REFRESH_FORECASTS_SQL = _upsert_sql(MEAN_FORECASTS_SQL, "TIMESTAMP '2026-06-01 01:00:00'")
+
+RESTOCK_CANDIDATES_SQL = f"""
+SELECT product_id, product_name, current_stock, forecasted_demand,
+       (forecasted_demand - current_stock)::BIGINT AS shortfall
+FROM ({REFRESH_FORECASTS_SQL})
+WHERE current_stock IS NOT NULL AND forecasted_demand > current_stock
+"""
+
+INVENTORY_FORECAST_CHANGES_SQL = f"""
+SELECT a.product_id,
+       CASE WHEN b.product_id IS NULL THEN 'added' ELSE 'updated' END AS change,
+       b.forecasted_demand AS old_forecast, a.forecasted_demand AS new_forecast
+FROM ({REFRESH_FORECASTS_SQL}) a LEFT JOIN inventory b ON a.product_id = b.product_id
+WHERE b.product_id IS NULL OR a.forecasted_demand IS DISTINCT FROM b.forecasted_demand
+"""
+
+PARSED_REPLIES_SQL = r"""
+WITH t AS (
+  SELECT *, json_valid(body) AS valid_json,
+         regexp_replace(CASE WHEN json_valid(body) THEN json_extract_string(body, '$.content[0].text') END,
+                        '^\s+|\s+$', '', 'g') AS reply_text
+  FROM model_replies
+)
+SELECT reply_id, run_ts, replied_at, product_id, coalesce(valid_json, false) AS valid_json, reply_text,
+       CASE WHEN regexp_full_match(reply_text, '[0-9]+') THEN TRY_CAST(reply_text AS BIGINT) END AS prediction
+FROM t
+"""
+
+PARSE_PREDICTIONS_SQL = f"""
+SELECT reply_id, run_ts, product_id, reply_text, prediction, prediction IS NOT NULL AS ok
+FROM ({PARSED_REPLIES_SQL})
+"""
+
+LATEST_MODEL_FORECASTS_SQL = f"""
+WITH p AS ({PARSED_REPLIES_SQL}),
+l AS (SELECT * FROM p WHERE run_ts = (SELECT max(run_ts) FROM p)),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id
+                               ORDER BY (prediction IS NOT NULL) DESC, replied_at DESC, reply_id DESC) AS _rn,
+         count(*) OVER (PARTITION BY product_id) AS replies
+  FROM l
+)
+SELECT product_id, run_ts, prediction, prediction IS NOT NULL AS ok, replies::BIGINT AS replies
+FROM r WHERE _rn = 1
+"""
+
+APPLY_MODEL_FORECASTS_SQL = _upsert_sql(
+    f"SELECT product_id, prediction AS fd, run_ts FROM ({LATEST_MODEL_FORECASTS_SQL}) WHERE ok", "f.run_ts"
+)
+
+MODEL_REPLY_QUALITY_SQL = f"""
+WITH p AS ({PARSED_REPLIES_SQL}),
+per AS (
+  SELECT run_ts, product_id, count(*) AS calls,
+         count(*) FILTER (WHERE prediction IS NOT NULL) AS ok,
+         count(*) FILTER (WHERE NOT valid_json) AS failed_calls,
+         count(*) FILTER (WHERE valid_json AND prediction IS NULL) AS unusable
+  FROM p GROUP BY run_ts, product_id
+)
+SELECT run_ts, sum(calls)::BIGINT AS calls, count(*)::BIGINT AS products, sum(ok)::BIGINT AS ok,
+       sum(failed_calls)::BIGINT AS failed_calls, sum(unusable)::BIGINT AS unusable,
+       count(*) FILTER (WHERE calls > 1)::BIGINT AS retried_products
+FROM per GROUP BY run_ts
+"""
+
+MODEL_VS_MEAN_FORECAST_SQL = f"""
+SELECT l.product_id, l.prediction AS model_forecast, coalesce(m.fd, 0)::BIGINT AS mean_forecast,
+       (l.prediction - coalesce(m.fd, 0))::BIGINT AS difference
+FROM ({LATEST_MODEL_FORECASTS_SQL}) l LEFT JOIN ({MEAN_FORECASTS_SQL}) m ON l.product_id = m.product_id
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators.clean import build_silver
 from shopflow.plans.workspace import prepare_session, read_table, run_folder
+from shopflow.plans.zone_jobs import silver_rows_sql
 from shopflow.sources import events as ev
 from shopflow.sources.zones import read_zone, write_zone
 
@@ -41,3 +42,30 @@ def build_silver_from_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "silver_from_landed") + "/cleaned_data"
     write_zone(build_silver(parsed, order_by="line_id"), out)
     return read_zone(spark, out)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what these jobs return, over the source
+# tables registered as views under their names. Tests compare the jobs with it.
+
+_FIELDS = ("user_id", "product_id", "event_type", "timestamp", "event_date", "product_name", "category", "price", "rating")
+
+BRONZE_LINES_SQL = (
+    r"""WITH l AS (
+  SELECT line_id, object_key,
+         regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '^\s+|\s+$', '', 'g') AS body
+  FROM landed_lines
+), o AS (SELECT *, starts_with(body, '{') AND json_valid(body) AS is_object FROM l WHERE body <> '')
+SELECT line_id, object_key, """
+    + ", ".join(
+        f"CASE WHEN is_object THEN json_extract_string(body, '$.{f}') END AS \"{f}\"" for f in _FIELDS
+    )
+    + " FROM o"
+)
+
+BRONZE_HOURS_SQL = (
+    f"SELECT * FROM ({BRONZE_LINES_SQL}) "
+    "WHERE object_key >= 'dataset/2026/04/10/00/' AND object_key < 'dataset/2026/04/11/00/'"
+)
+
+SILVER_FROM_LANDED_SQL = silver_rows_sql(f"({BRONZE_LINES_SQL})", "line_id")

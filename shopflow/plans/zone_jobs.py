@@ -77,8 +77,10 @@ def _typed(col: str) -> str:
     )
 
 
-SILVER_ROWS_SQL = f"""
-SELECT ingest_seq, user_id, product_id, event_type,
+def silver_rows_sql(source: str = "shop_events", order_by: str = "ingest_seq") -> str:
+    """Silver rows of a bronze ``source`` (table name or parenthesised query)."""
+    return f"""
+SELECT {order_by}, user_id, product_id, event_type,
   CASE WHEN regexp_full_match("timestamp", '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\\.[0-9]{{1,6}}')
        THEN try_strptime("timestamp", '%Y-%m-%d %H:%M:%S.%f') END AS "timestamp",
   CASE WHEN regexp_full_match(event_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
@@ -87,11 +89,14 @@ SELECT ingest_seq, user_id, product_id, event_type,
   {_typed('price')} AS price,
   {_typed('rating')} AS rating
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY user_id, product_id, "timestamp" ORDER BY ingest_seq) AS _rn
-  FROM shop_events
+  SELECT *, row_number() OVER (PARTITION BY user_id, product_id, "timestamp" ORDER BY {order_by}) AS _rn
+  FROM {source}
 ) WHERE _rn = 1
 """
 
+
+SILVER_ROWS_SQL = silver_rows_sql()
+
 DAILY_SALES_SQL = f"""
 WITH silver AS ({SILVER_ROWS_SQL}),
 purchases AS (SELECT * FROM silver WHERE event_type = 'purchase')

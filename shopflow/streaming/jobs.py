@@ -198,3 +198,13 @@ __all__ = [
     "seed_table",
     "upsert_rows",
 ]
+
+
+# Reference SQL (DuckDB) of the hourly activity table over the source events.
+def hourly_activity_sql(silver_sql: str) -> str:
+    return f"""
+SELECT date_trunc('hour', "timestamp") AS window_start, date_trunc('hour', "timestamp") + INTERVAL 1 HOUR AS window_end,
+       product_id, event_type, count(*)::BIGINT AS events
+FROM ({silver_sql}) WHERE "timestamp" IS NOT NULL
+GROUP BY ALL
+"""
