@@ -11,6 +11,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopflow.schemas import BRONZE, EVENT_FIELDS
 
@@ -52,6 +53,9 @@ def write_bronze(raw: DataFrame, path: str, arrival: str = "arrival_ts", order_b
 
     Existing bronze files are never rewritten: the write appends new files.
     NULL fields are left out of the JSON object, so they read back as NULL.
+    Rows are rebalanced by arrival hour before the write, so each hour folder
+    gets few, well-sized files; adaptive execution splits a very busy hour
+    over several tasks instead of one.
     """
     cols = [order_by] + list(EVENT_FIELDS)
     out = with_arrival_partitions(raw, arrival).select(
@@ -61,6 +65,7 @@ def write_bronze(raw: DataFrame, path: str, arrival: str = "arrival_ts", order_b
     )
     (
         out.select(*cols, *ARRIVAL_PARTITIONS)
+        .hint("rebalance", *ARRIVAL_PARTITIONS)
         .write.mode("append")
         .partitionBy(*ARRIVAL_PARTITIONS)
         .option("compression", "none")
@@ -73,12 +78,9 @@ def read_bronze(spark: SparkSession, path, order_by: str | None = "ingest_seq")
 
     Arrival partitions of a partitioned bronze folder come back as columns.
     """
-    fields = list(BRONZE.fields)
     schema = BRONZE
     if order_by:
-        from pyspark.sql import types as T
-
-        schema = T.StructType([T.StructField(order_by, T.LongType())] + fields)
+        schema = T.StructType([T.StructField(order_by, T.LongType())] + list(BRONZE.fields))
     return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
 
 

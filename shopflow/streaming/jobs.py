@@ -44,7 +44,7 @@ def stream_to_bronze(
     """
     out = with_arrival_partitions(events).select(
         F.col(order_by).cast("bigint").alias(order_by), *EVENT_FIELDS, *ARRIVAL_PARTITIONS
-    )
+    ).hint("rebalance", *ARRIVAL_PARTITIONS)
     writer = (
         out.writeStream.format("json")
         .option("path", path)
