@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.plans.workspace import shared_root
+
 # HyperLogLog++ relative standard deviation: about 1.2% at this setting, which
 # keeps every estimate far inside 5% of the exact count.
 DISTINCT_RSD = 0.015
@@ -56,8 +58,12 @@ def heavy_hitter_products(silver: DataFrame, share: float = 0.01) -> DataFrame:
     count per product is itself a small, bounded summary: each task reduces
     its rows to at most one counter per product before the shuffle. The
     counts are exact, which meets any error bound a sketch would be given.
+    The per-product counts are checkpointed (to the session's checkpoint
+    folder), so the total is summed from them rather than by a second pass
+    over the events.
     """
+    shared_root(silver.sparkSession)
     purchases = silver.filter((F.col("event_type") == "purchase") & F.col("product_id").isNotNull())
-    counts = purchases.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_purchases"))
-    total = purchases.select(F.count(F.lit(1))).scalar()
+    counts = purchases.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_purchases")).checkpoint()
+    total = counts.select(F.sum("est_purchases")).scalar()
     return counts.filter(F.col("est_purchases") > F.lit(share) * total)

@@ -51,8 +51,13 @@ def category_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_demand(spark: SparkSession, tables_dir: str, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """7-day demand per product by the mean method over a trailing window."""
-    return fc.forecast_demand(daily_sales_table(spark, tables_dir), HORIZON_DAYS, lookback_days=lookback_days)
+    """7-day demand per product by the mean method over a trailing window.
+
+    Runs over the persisted gold zone, so the table-wide latest day is a
+    cheap scan of gold instead of a second pass over the whole feed.
+    """
+    gold = run_build_daily_sales(spark, tables_dir)
+    return fc.forecast_demand(gold, HORIZON_DAYS, lookback_days=lookback_days)
 
 
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,7 +173,7 @@ def model_reply_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_vs_mean_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest model forecast against the daily refresh's mean-method forecast."""
     latest = latest_model_forecasts(spark, tables_dir)
-    mean = fc.forecast_demand(daily_sales_table(spark, tables_dir), HORIZON_DAYS)
+    mean = fc.forecast_demand(run_build_daily_sales(spark, tables_dir), HORIZON_DAYS)
     return fc.model_vs_mean_forecast(latest, mean)
 
 
