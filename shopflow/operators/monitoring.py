@@ -137,17 +137,25 @@ def landing_hour_volume(lines: DataFrame) -> DataFrame:
     )
 
 
-def job_row_counts(silver: DataFrame, summary: DataFrame, raw: DataFrame) -> DataFrame:
-    """The counts the jobs report, as (metric, value) rows."""
+def job_row_counts(silver: DataFrame) -> DataFrame:
+    """The counts the jobs report, as (metric, value) rows, from one pass over silver.
+
+    products_with_sales is the number of product summary rows, i.e. distinct
+    non-NULL product ids among purchases. products_loaded counts distinct
+    non-empty product ids of the feed; deduplication keys include the
+    product id, so every id of the feed survives into silver and can be
+    counted there.
+    """
     pid = F.col("product_id")
-
-    def metric(df: DataFrame, name: str, value) -> DataFrame:
-        return df.agg(value.cast("bigint").alias("value")).select(F.lit(name).alias("metric"), "value")
-
-    loaded = raw.filter(pid.isNotNull() & (pid != "")).select("product_id").distinct()
-    return (
-        metric(silver, "silver_rows", F.count(F.lit(1)))
-        .unionByName(metric(silver, "purchase_rows", F.count_if(F.col("event_type") == "purchase")))
-        .unionByName(metric(summary, "products_with_sales", F.count(F.lit(1))))
-        .unionByName(metric(loaded, "products_loaded", F.count(F.lit(1))))
+    purchase = F.col("event_type") == "purchase"
+    totals = silver.agg(
+        F.count(F.lit(1)).alias("silver_rows"),
+        F.count_if(purchase).alias("purchase_rows"),
+        F.count_distinct(F.when(purchase, pid)).alias("products_with_sales"),
+        F.count_distinct(F.when(pid != "", pid)).alias("products_loaded"),
+    )
+    metrics = ("silver_rows", "purchase_rows", "products_with_sales", "products_loaded")
+    stacked = ", ".join(f"'{m}', `{m}`" for m in metrics)
+    return totals.select(F.expr(f"stack({len(metrics)}, {stacked}) AS (metric, value)")).select(
+        "metric", F.col("value").cast("bigint")
     )

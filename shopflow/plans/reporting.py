@@ -48,9 +48,7 @@ def landing_hour_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def job_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows, purchase rows, products with sales and products loaded."""
-    silver = silver_events(spark, tables_dir)
-    summary = sales.product_summary(sales.build_daily_sales(silver))
-    return mon.job_row_counts(silver, summary, source_events(spark, tables_dir))
+    return mon.job_row_counts(silver_events(spark, tables_dir))
 
 
 def product_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,6 +97,49 @@ def read_bronze_hours(
     return df.filter((hour_start >= F.lit(start)) & (hour_start < F.lit(end)))
 
 
+def hour_folder_paths(root: str, start: datetime, end: datetime) -> list[str]:
+    """Paths ``root/yyyy/MM/dd/HH`` of every hour in [start, end)."""
+    hour = start.replace(minute=0, second=0, microsecond=0)
+    if hour < start:
+        hour += timedelta(hours=1)
+    paths = []
+    while hour < end:
+        paths.append(f"{root.rstrip('/')}/{hour:%Y/%m/%d/%H}")
+        hour += timedelta(hours=1)
+    return paths
+
+
+def existing_paths(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The paths that exist, checked through the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        if path.getFileSystem(conf).exists(path):
+            found.append(p)
+    return found
+
+
+def read_bronze_hour_folders(spark: SparkSession, root: str, start: datetime, end: datetime) -> DataFrame:
+    """Scan only the ``yyyy/MM/dd/HH`` folders of a landed bronze tree in [start, end).
+
+    A scan at the root of such a tree would list every folder; naming the
+    hour folders makes Spark list and read only those. Hours without a folder
+    are skipped; no folder at all gives an empty table. Each row carries the
+    file it came from.
+    """
+    paths = existing_paths(spark, hour_folder_paths(root, start, end))
+    if not paths:
+        return spark.createDataFrame([], BRONZE).withColumn("source_file", F.lit(None).cast("string"))
+    return (
+        spark.read.schema(BRONZE)
+        .option("mode", "PERMISSIVE")
+        .json(paths)
+        .withColumn("source_file", F.col("_metadata.file_path"))
+    )
+
+
 # ---------------------------------------------------------------------------
 # Landed JSON lines: the stream's objects, one row per text line.
 

@@ -153,3 +153,18 @@ def test_recommend_skips_neighbours_missing_from_inventory(spark, raw):
     requests = spark.createDataFrame([(1, "10")], "request_id bigint, product_id string")
     products = recommend(requests, neighbours, inv).first().products
     assert [(p.rank, p.product_id) for p in products] == [(2, "3")]
+
+
+def test_incremental_rerun_changes_nothing(spark, raw):
+    from shopflow.operators import incremental as inc
+
+    feed = raw.withColumn("arrival_ts", F.when(F.col("ingest_seq") <= 5, F.lit("2025-05-24")).otherwise(
+        F.lit("2025-05-27")).cast("timestamp"))
+    early, late = inc.split_by_arrival(feed, dt.datetime(2025, 5, 25))
+    silver, keys, gold = inc.first_run(early)
+    silver, keys, gold = inc.fold_in(silver, keys, gold, late)
+    full = build_daily_sales(build_silver(raw))
+    assert gold.exceptAll(full).count() == 0 and full.exceptAll(gold).count() == 0
+    silver2, keys2, gold2 = inc.fold_in(silver, keys, gold, late)
+    assert silver2.count() == silver.count()
+    assert gold2.exceptAll(gold).count() == 0 and gold.exceptAll(gold2).count() == 0

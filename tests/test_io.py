@@ -119,3 +119,17 @@ def test_publish_moves_pointer_only_after_write(spark, scratch):
     assert zn.read_current(spark, root).count() == 2
     zn.publish_version(spark, spark.range(7), root)
     assert zn.read_current(spark, root).count() == 7
+
+
+def test_read_bronze_hour_folders_reads_only_the_range(spark, scratch):
+    import datetime as dt
+
+    root = f"{scratch}/dataset"
+    for day, hour, user in [(9, 23, "before"), (10, 0, "first"), (10, 13, "inside"), (11, 0, "after")]:
+        folder = f"{root}/2026/04/{day:02d}/{hour:02d}"
+        os.makedirs(folder)
+        with open(f"{folder}/object-1", "w") as fh:
+            fh.write('{"user_id": "%s", "product_id": "7"}\n' % user)
+    df = ev.read_bronze_hour_folders(spark, root, dt.datetime(2026, 4, 10), dt.datetime(2026, 4, 11))
+    assert sorted(r.user_id for r in df.collect()) == ["first", "inside"]
+    assert ev.read_bronze_hour_folders(spark, root, dt.datetime(2026, 5, 1), dt.datetime(2026, 5, 2)).count() == 0
