@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from shopflow.operators.forecast import parse_predictions, render_prompts
 from shopflow.operators.inventory import upsert_forecasts
+from shopflow.operators.sales import first_products, product_summary
 
 REPLY_FIELDS = [
     T.StructField("response", T.StringType()),
@@ -72,3 +73,28 @@ def refresh_forecasts_with_model(
         "product_id", F.col("prediction").alias("forecasted_demand")
     )
     return upsert_forecasts(inventory, usable, run_ts)
+
+
+def refresh_forecasts_via_model(
+    daily: DataFrame,
+    inventory: DataFrame,
+    run_ts: datetime,
+    model_factory,
+    replies_path: str,
+    limit: int | None = None,
+    horizon_days: int = 7,
+    max_tokens: int = 100,
+) -> DataFrame:
+    """The daily refresh through a model: summarise gold per product (the first
+    ``limit`` products by id when given), prompt and call the model, persist
+    the replies, then upsert the usable counts into the inventory.
+
+    Replies are written to ``replies_path`` before they are used, so the
+    model is called once per product even though the upsert reads them again.
+    """
+    summary = product_summary(daily)
+    if limit is not None:
+        summary = first_products(summary, limit)
+    model_forecasts(summary, model_factory, horizon_days, max_tokens).write.mode("overwrite").parquet(replies_path)
+    replies = daily.sparkSession.read.parquet(replies_path)
+    return refresh_forecasts_with_model(replies, inventory, run_ts)
