@@ -23,15 +23,15 @@ def dedupe_events(raw: DataFrame, order_by: str = "ingest_seq", keys=DEDUPE_KEYS
 
 
 def cast_measures(df: DataFrame) -> DataFrame:
-    """price and rating to 32-bit float."""
-    return df.withColumns({"price": parse_float("price"), "rating": parse_float("rating")})
+    """price and rating (those present) to 32-bit float."""
+    casts = {"price": parse_float("price"), "rating": parse_float("rating")}
+    return df.withColumns({c: e for c, e in casts.items() if c in df.columns})
 
 
 def parse_event_times(df: DataFrame) -> DataFrame:
-    """timestamp and event_date texts to TIMESTAMP; unparseable text gives NULL."""
-    return df.withColumns(
-        {"timestamp": parse_event_time("timestamp"), "event_date": parse_event_day("event_date")}
-    )
+    """timestamp and event_date texts (those present) to TIMESTAMP; unparseable text gives NULL."""
+    parses = {"timestamp": parse_event_time("timestamp"), "event_date": parse_event_day("event_date")}
+    return df.withColumns({c: e for c, e in parses.items() if c in df.columns})
 
 
 def type_events(df: DataFrame) -> DataFrame:
@@ -44,6 +44,9 @@ def build_silver(raw: DataFrame, order_by: str = "ingest_seq") -> DataFrame:
 
     Deduplication runs on the raw text before any parsing, so two different
     unparseable timestamps stay two events. Text columns are kept as given.
+    A caller that needs only some fields may pass bronze narrowed to them
+    (the deduplication keys always included): the survivor of each key is
+    carried through the shuffle whole, so unused text is better left out.
     """
-    cols = [order_by] + list(EVENT_FIELDS)
+    cols = [order_by] + [c for c in EVENT_FIELDS if c in raw.columns]
     return type_events(dedupe_events(raw.select(*cols), order_by=order_by))

@@ -95,23 +95,20 @@ def forecast_backtest(
         return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<date>"))
 
     # Day d counts toward units of origins d .. d+lookback-1 and toward the
-    # actual sales of origins d-horizon .. d-1.
-    units_side = dated_sales(daily).select(
-        "product_id",
-        F.explode(origins(day, F.date_add(day, lookback_days - 1))).alias("as_of"),
-        F.col("daily_sales").alias("u"),
-        F.lit(0).cast("bigint").alias("a"),
+    # actual sales of origins d-horizon .. d-1: one explode of both lists.
+    sales_ = F.col("daily_sales")
+    zero = F.lit(0).cast("bigint")
+    as_units = F.transform(
+        origins(day, F.date_add(day, lookback_days - 1)), lambda a: F.struct(a.alias("as_of"), sales_.alias("u"), zero.alias("a"))
     )
-    actual_side = dated_sales(daily).select(
-        "product_id",
-        F.explode(origins(F.date_sub(day, horizon_days), F.date_sub(day, 1))).alias("as_of"),
-        F.lit(0).cast("bigint").alias("u"),
-        F.col("daily_sales").alias("a"),
+    as_actual = F.transform(
+        origins(F.date_sub(day, horizon_days), F.date_sub(day, 1)),
+        lambda a: F.struct(a.alias("as_of"), zero.alias("u"), sales_.alias("a")),
     )
+    contributions = dated_sales(daily).select("product_id", F.explode(F.concat(as_units, as_actual)).alias("c"))
     sums = (
-        units_side.unionByName(actual_side)
-        .groupBy("product_id", "as_of")
-        .agg(F.sum("u").cast("bigint").alias("units"), F.sum("a").cast("bigint").alias("actual"))
+        contributions.groupBy("product_id", F.col("c.as_of").alias("as_of"))
+        .agg(F.sum("c.u").cast("bigint").alias("units"), F.sum("c.a").cast("bigint").alias("actual"))
         .filter((F.col("units") > 0) | (F.col("actual") > 0))
     )
     forecast = mean_forecast(F.col("units"), F.lit(lookback_days), horizon_days)

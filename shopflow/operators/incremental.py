@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopflow.operators.clean import dedupe_events, type_events
 from shopflow.operators.sales import build_daily_sales, filter_purchases
+from shopflow.plans.workspace import shared_root
 from shopflow.schemas import DEDUPE_KEYS, EVENT_FIELDS
 from shopflow.streaming.sinks import null_safe_match, upsert_rows
 
@@ -38,8 +39,13 @@ def refresh_gold(gold: DataFrame, silver: DataFrame, changed: DataFrame) -> Data
 
 
 def fold_in(silver: DataFrame, seen_keys: DataFrame, gold: DataFrame, raw: DataFrame):
-    """One incremental run: returns (silver, seen_keys, gold) after ``raw`` arrives."""
-    fresh = new_first_events(seen_keys, raw)
+    """One incremental run: returns (silver, seen_keys, gold) after ``raw`` arrives.
+
+    The new records feed silver, the key table and the changed gold groups,
+    so they are checkpointed once instead of being recomputed for each.
+    """
+    shared_root(raw.sparkSession)
+    fresh = new_first_events(seen_keys, raw).checkpoint()
     new_silver = type_events(fresh)
     merged_silver = silver.unionByName(new_silver)
     merged_keys = seen_keys.unionByName(fresh.select(*DEDUPE_KEYS))

@@ -48,17 +48,17 @@ def landing_hour_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def job_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows, purchase rows, products with sales and products loaded."""
-    return mon.job_row_counts(silver_events(spark, tables_dir))
+    return mon.job_row_counts(silver_events(spark, tables_dir, ("event_type",)))
 
 
 def product_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product: views, add-to-carts, purchases and purchases per view."""
-    return sales.product_conversion(silver_events(spark, tables_dir))
+    return sales.product_conversion(silver_events(spark, tables_dir, ("event_type",)))
 
 
 def approx_distinct_users_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product: estimated distinct users and exact events."""
-    return est.approx_distinct_users_per_product(silver_events(spark, tables_dir))
+    return est.approx_distinct_users_per_product(silver_events(spark, tables_dir, ()))
 
 
 def approx_daily_sales_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def approx_daily_sales_percentiles(spark: SparkSession, tables_dir: str) -> Data
 
 def heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products taking more than 1% of all purchases."""
-    return est.heavy_hitter_products(silver_events(spark, tables_dir))
+    return est.heavy_hitter_products(silver_events(spark, tables_dir, ("event_type",)))
 
 
 # ---------------------------------------------------------------------------

@@ -13,19 +13,24 @@ from shopflow.operators.clean import build_silver
 from shopflow.operators.interactions import build_interactions
 from shopflow.operators.sales import build_daily_sales
 from shopflow.plans.workspace import prepare_session, read_table, run_folder
-from shopflow.schemas import EVENT_FIELDS
+from shopflow.schemas import DEDUPE_KEYS, EVENT_FIELDS
 from shopflow.sources.zones import export_interactions, read_zone, write_zone
 
 
-def source_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The source feed as bronze rows: delivery order plus the nine texts."""
-    return read_table(spark, tables_dir, "shop_events").select("ingest_seq", *EVENT_FIELDS)
+def source_events(spark: SparkSession, tables_dir: str, fields=EVENT_FIELDS) -> DataFrame:
+    """The source feed as bronze rows: delivery order plus the given texts
+    (the deduplication keys always included)."""
+    keep = [c for c in EVENT_FIELDS if c in fields or c in DEDUPE_KEYS]
+    return read_table(spark, tables_dir, "shop_events").select("ingest_seq", *keep)
 
 
-def silver_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver rows of the source feed, as a lazy plan (nothing written)."""
+def silver_events(spark: SparkSession, tables_dir: str, fields=EVENT_FIELDS) -> DataFrame:
+    """Silver rows of the source feed, as a lazy plan (nothing written).
+
+    ``fields`` narrows the feed before deduplication to what the caller uses.
+    """
     prepare_session(spark)
-    return build_silver(source_events(spark, tables_dir))
+    return build_silver(source_events(spark, tables_dir, fields))
 
 
 def daily_sales_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,9 +38,12 @@ def daily_sales_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_daily_sales(silver_events(spark, tables_dir))
 
 
+INTERACTION_FIELDS = ("user_id", "product_id", "event_type", "timestamp")
+
+
 def interactions_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold interactions of the source feed, as a lazy plan."""
-    return build_interactions(silver_events(spark, tables_dir))
+    return build_interactions(silver_events(spark, tables_dir, INTERACTION_FIELDS))
 
 
 def run_build_silver(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
