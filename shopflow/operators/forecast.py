@@ -135,10 +135,14 @@ PROMPT_TEMPLATE = (
 )
 
 
-def render_prompts(summary: DataFrame, horizon_days: int = 7) -> DataFrame:
-    """One forecast prompt per product summary row; NULL attributes print as empty."""
+def render_prompts(summary: DataFrame, horizon_days: int = 7, template: str = PROMPT_TEMPLATE) -> DataFrame:
+    """One forecast prompt per product summary row; NULL attributes print as empty.
+
+    ``template`` takes name, category and sales count as three ``%s`` slots
+    and may name the horizon as ``{horizon}``.
+    """
     prompt = F.format_string(
-        PROMPT_TEMPLATE.replace("{horizon}", str(horizon_days)),
+        template.replace("{horizon}", str(horizon_days)),
         F.coalesce(F.col("product_name"), F.lit("")),
         F.coalesce(F.col("category"), F.lit("")),
         F.col("recent_sales_count").cast("string"),

@@ -9,6 +9,11 @@ def filter_purchases(silver: DataFrame, event_type: str = "purchase") -> DataFra
     return silver.filter(F.col("event_type") == F.lit(event_type))
 
 
+def calendar_features(df: DataFrame, time_col: str = "timestamp") -> DataFrame:
+    """Weekday (Sunday = 1 .. Saturday = 7) and month of each row's event time."""
+    return df.withColumns({"day_of_week": F.dayofweek(time_col), "month": F.month(time_col)})
+
+
 def first_non_null(value: str, order_by: str) -> Column:
     """The value of the row with the lowest ``order_by`` among rows where it is not NULL."""
     return F.min_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order_by)))

@@ -168,3 +168,29 @@ def test_incremental_rerun_changes_nothing(spark, raw):
     silver2, keys2, gold2 = inc.fold_in(silver, keys, gold, late)
     assert silver2.count() == silver.count()
     assert gold2.exceptAll(gold).count() == 0 and gold.exceptAll(gold2).count() == 0
+
+
+def test_calendar_features(raw):
+    from shopflow.operators.sales import calendar_features
+
+    got = {r.ingest_seq: (r.day_of_week, r.month) for r in calendar_features(build_silver(raw)).collect()}
+    assert got[6] == (1, 5) and got[1] == (6, 5) and got[7] == (None, None)
+
+
+def test_answer_documents(spark, raw):
+    import json
+
+    from shopflow.operators.recommend import answer_documents, answer_requests, answers_by_item, lookup_similar
+
+    neighbours = top_similar(item_similarity(build_interactions(build_silver(raw))), 5)
+    inv = build_inventory(raw, spark.createDataFrame([], "product_id string, current_stock bigint"),
+                          _empty_inventory(spark))
+    requests = spark.createDataFrame([(1, "10"), (2, ""), (3, "99")], "request_id bigint, product_id string")
+    docs = {r.request_id: (r.status, json.loads(r.body))
+            for r in answer_documents(answer_requests(requests, answers_by_item(neighbours, inv))).collect()}
+    assert [p["product_id"] for p in docs[1][1]["products"]] == ["2", "3"]
+    assert docs[1][1]["products"][0]["timestamp"] is None
+    assert docs[2] == (400, {"error": "Missing product_id in query parameters"})
+    assert docs[3] == (200, {"products": []})
+    assert sorted((r.request_id, r.similar_item_id) for r in lookup_similar(requests, neighbours).collect()) == [
+        (1, "2"), (1, "3")]
