@@ -63,6 +63,28 @@ def forecast_demand(
     )
 
 
+def stock_coverage(inventory: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Days each product's stock lasts at its mean daily sales rate.
+
+    ``forecasts`` carries each product's units over a window of ``days``
+    (as ``forecast_demand`` returns). coverage_days = current_stock * days /
+    units, NULL when the product sold nothing in the window (no depletion);
+    products without a stock count are left out.
+    """
+    rate = forecasts.select("product_id", "units", "days")
+    joined = inventory.filter(F.col("current_stock").isNotNull()).select(
+        "product_id", "product_name", "current_stock"
+    ).join(rate, "product_id", "left")
+    units = F.coalesce(F.col("units"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "product_id",
+        "product_name",
+        "current_stock",
+        units.alias("units"),
+        F.when(units > 0, F.col("current_stock") * F.col("days") / units).alias("coverage_days"),
+    )
+
+
 def refresh_forecasts(
     daily: DataFrame, inventory: DataFrame, run_ts: datetime, horizon_days: int = 7
 ) -> DataFrame:

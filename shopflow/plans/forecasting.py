@@ -100,6 +100,13 @@ def refresh_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refreshed_inventory(spark, tables_dir)
 
 
+def stock_coverage_days(spark: SparkSession, tables_dir: str, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Days of stock left per inventory product at its trailing mean daily sales."""
+    gold = run_build_daily_sales(spark, tables_dir)
+    rates = fc.forecast_demand(gold, HORIZON_DAYS, lookback_days=lookback_days)
+    return fc.stock_coverage(read_table(spark, tables_dir, "inventory"), rates)
+
+
 def restock_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products whose forecast demand exceeds their stock after the daily refresh."""
     refreshed = refreshed_inventory(spark, tables_dir)
@@ -365,3 +372,11 @@ SELECT l.product_id, l.prediction AS model_forecast, coalesce(m.fd, 0)::BIGINT A
        (l.prediction - coalesce(m.fd, 0))::BIGINT AS difference
 FROM ({LATEST_MODEL_FORECASTS_SQL}) l LEFT JOIN ({MEAN_FORECASTS_SQL}) m ON l.product_id = m.product_id
 """
+
+STOCK_COVERAGE_SQL = f"""
+WITH f AS ({FORECAST_DEMAND_SQL})
+SELECT i.product_id, i.product_name, i.current_stock, coalesce(f.units, 0)::BIGINT AS units,
+       CASE WHEN coalesce(f.units, 0) > 0 THEN i.current_stock * 28.0 / f.units END AS coverage_days
+FROM inventory i LEFT JOIN f ON f.product_id = i.product_id
+WHERE i.current_stock IS NOT NULL
+"""
