@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.operators.clean import dedupe_events, type_events
@@ -20,9 +21,8 @@ from shopflow.operators.recommend import answer_requests
 from shopflow.operators.sales import build_daily_sales
 from shopflow.schemas import DAILY_SALES, DEDUPE_KEYS, EVENT_FIELDS, INVENTORY
 from shopflow.sources.events import ARRIVAL_PARTITIONS, with_arrival_partitions
-from shopflow.sources.zones import publish_version, current_version
-from shopflow.streaming.sinks import read_or_empty, record_seen, unseen_rows, upsert_rows, upsert_sink
-from pyspark.sql import types as T
+from shopflow.sources.zones import current_version, publish_version
+from shopflow.streaming.sinks import read_or_empty, record_seen, unseen_rows, upsert_sink
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -187,21 +187,8 @@ def stream_recommendations(
     return _start(writer, trigger)
 
 
-__all__ = [
-    "stream_to_bronze",
-    "stream_build_silver",
-    "stream_daily_sales",
-    "stream_hourly_product_activity",
-    "stream_new_products_to_inventory",
-    "stream_recommendations",
-    "hourly_product_activity",
-    "seed_table",
-    "upsert_rows",
-]
-
-
-# Reference SQL (DuckDB) of the hourly activity table over the source events.
 def hourly_activity_sql(silver_sql: str) -> str:
+    """Reference SQL (DuckDB) of the hourly activity table over silver rows."""
     return f"""
 SELECT date_trunc('hour', "timestamp") AS window_start, date_trunc('hour', "timestamp") + INTERVAL 1 HOUR AS window_end,
        product_id, event_type, count(*)::BIGINT AS events

@@ -5,7 +5,6 @@ the tests and deliberately awkward."""
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from shopflow.sources import events as ev
 from shopflow.sources import zones as zn
