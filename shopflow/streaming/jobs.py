@@ -26,6 +26,21 @@ from shopflow.streaming.sinks import read_or_empty, record_seen, unseen_rows, up
 
 AVAILABLE_NOW = {"availableNow": True}
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark) -> None:
+    """Keep streaming state in RocksDB (on local disk, with changelog
+    checkpoints) unless the session already chose a state store: aggregation
+    state without a watermark grows with the number of groups, more than
+    executor memory should hold. A query keeps the provider it started with.
+    """
+    current = spark.conf.get(STATE_PROVIDER, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
 
 def _start(writer, trigger: dict | None) -> StreamingQuery:
     return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
@@ -87,6 +102,7 @@ def stream_daily_sales(
     first-by-order values all merge incrementally); each micro-batch emits
     the groups it changed and upserts them into the current gold version.
     """
+    use_disk_backed_state(silver.sparkSession)
     agg = build_daily_sales(silver)
     writer = (
         agg.writeStream.outputMode("update")
@@ -127,6 +143,7 @@ def stream_hourly_product_activity(
     silver: DataFrame, root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Maintain hourly activity counts from the silver stream (late rows count)."""
+    use_disk_backed_state(silver.sparkSession)
     writer = (
         hourly_product_activity(silver)
         .writeStream.outputMode("update")
