@@ -32,13 +32,18 @@ def batch_infer(
     model_factory: Callable[[], Callable[[str, int], str]],
     max_tokens: int = 100,
     prompt_col: str = "prompt",
+    parallelism: int | None = None,
 ) -> DataFrame:
     """Call the model once per prompt row; add ``response`` and ``error``.
 
     ``model_factory()`` returns a callable ``model(prompt, max_tokens) -> str``
     giving the raw reply document. Exceptions become the row's error text.
+    ``parallelism`` spreads the prompts over exactly that many tasks, which
+    bounds how many calls run at once (one model per task).
     """
     schema = T.StructType(list(prompts.schema.fields) + REPLY_FIELDS)
+    if parallelism is not None:
+        prompts = prompts.repartition(parallelism)
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = model_factory()

@@ -34,6 +34,12 @@ def test_batch_infer_captures_errors(spark):
     assert rows["2"].response is None and "model unavailable" in rows["2"].error
 
 
+def test_batch_infer_bounds_parallelism(spark):
+    prompts = spark.createDataFrame([(str(n), "Product: Kettle\n") for n in range(40)], "product_id string, prompt string")
+    out = batch_infer(prompts, echo_model, parallelism=3)
+    assert out.rdd.getNumPartitions() == 3 and out.count() == 40
+
+
 def test_parse_predictions_flags_unusable(spark):
     bodies = [
         (1, json.dumps({"content": [{"type": "text", "text": " 12\n"}]})),
