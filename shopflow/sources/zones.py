@@ -3,6 +3,7 @@ the SQL catalog entries that let users query every zone by name."""
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,34 +88,38 @@ def import_interactions(spark: SparkSession, csv_path, dataset_root: str) -> Dat
 
 
 # ---------------------------------------------------------------------------
-# Versioned tables: write a new folder, then move a pointer to it.
+# Versioned tables: write a new folder, then record it in an append-only log.
 
+VERSION_LOG_SCHEMA = "published_at bigint, folder string"
 
-def _pointer_path(root: str) -> str:
-    return root.rstrip("/") + "/_current"
+
+def _version_log(root: str) -> str:
+    return root.rstrip("/") + "/_versions"
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the current version of a published table, or None."""
+    """Folder of the latest published version of a table, or None."""
     try:
-        row = spark.read.text(_pointer_path(root)).first()
+        log = spark.read.schema(VERSION_LOG_SCHEMA).json(_version_log(root))
     except Exception:
         return None
+    row = log.orderBy(F.desc("published_at")).select("folder").first()
     return row[0] if row else None
 
 
 def publish_version(spark: SparkSession, df: DataFrame, root: str, version: str | None = None) -> DataFrame:
-    """Write ``df`` to a new version folder and then make it the current one.
+    """Write ``df`` to a new version folder, then record it as the latest.
 
-    Readers keep seeing the previous version until the write has succeeded;
-    a failure during the write leaves the pointer untouched.
+    Readers keep seeing the previous version until the write has succeeded.
+    The log only ever grows (one small file per version, committed whole), so
+    publishing deletes nothing and a failure at any point leaves a valid
+    current version.
     """
     version = version or uuid.uuid4().hex
     folder = f"{root.rstrip('/')}/v={version}"
     df.write.mode("overwrite").parquet(folder)
-    spark.createDataFrame([(folder,)], "value string").coalesce(1).write.mode("overwrite").text(
-        _pointer_path(root)
-    )
+    entry = spark.createDataFrame([(time.time_ns(), folder)], VERSION_LOG_SCHEMA)
+    entry.coalesce(1).write.mode("append").json(_version_log(root))
     return spark.read.parquet(folder)
 
 
