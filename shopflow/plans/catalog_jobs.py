@@ -17,7 +17,8 @@ from shopflow.schemas import EVENT_FIELDS
 from shopflow.sources.events import read_bronze, write_bronze
 from shopflow.sources.zones import import_interactions as import_export
 from shopflow.sources.zones import query_zones as run_sql
-from shopflow.sources.zones import read_zone, register_zones as register, write_zone
+from shopflow.sources.zones import ZONE_TABLES, read_zone, write_zone
+from shopflow.sources.zones import register_zones as register
 
 # Run 1 of the incremental refresh covers records that arrived before this.
 INCREMENTAL_CUTOFF = datetime(2026, 5, 1, 0, 0, 0)
@@ -42,12 +43,13 @@ def build_zones(spark: SparkSession, tables_dir: str) -> dict:
     silver = read_zone(spark, silver_path)
     write_zone(build_daily_sales(silver), f"{root}/gold/forecast_ready")
     write_zone(build_interactions(silver), f"{root}/gold/recommendations_ready")
-    return {
-        "bronze_dataset": bronze,
-        "silver_cleaned_data": silver,
-        "gold_forecast_ready": read_zone(spark, f"{root}/gold/forecast_ready"),
-        "gold_recommendations_ready": read_zone(spark, f"{root}/gold/recommendations_ready"),
-    }
+    tables = (
+        bronze,
+        silver,
+        read_zone(spark, f"{root}/gold/forecast_ready"),
+        read_zone(spark, f"{root}/gold/recommendations_ready"),
+    )
+    return dict(zip(ZONE_TABLES, tables))
 
 
 def register_zones(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -165,6 +165,7 @@ def union_gold_parts(spark: SparkSession, folders, schema=None) -> DataFrame:
 # ---------------------------------------------------------------------------
 # SQL catalog.
 
+# SQL table names of the bronze, silver and two gold zones.
 ZONE_TABLES = (
     "bronze_dataset",
     "silver_cleaned_data",
