@@ -156,32 +156,46 @@ def _line_body(line: Column) -> Column:
     return F.regexp_replace(no_bom, r"^\s+|\s+$", "")
 
 
-def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``_body`` and ``line_kind``: 'blank', 'object' or 'bad'.
+CORRUPT = "_corrupt_record"
+_PARSE_SCHEMA = T.StructType(list(BRONZE.fields) + [T.StructField(CORRUPT, T.StringType())])
+
+
+def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``_record`` (the nine fields) and ``line_kind``: 'blank', 'object' or 'bad'.
 
-    A blank line gives no record; an object gives its fields; anything else
-    (a cut-off object, an array, a JSON null or scalar) gives an all-NULL record.
+    Each line is parsed once. A blank line gives no record; an object gives
+    its fields; anything else (a cut-off object, an array, a JSON null or
+    scalar) gives an all-NULL record. Bare numbers of the nine keys are quoted
+    first so that a number keeps its text as written (19.90 stays '19.90').
     """
     body = _line_body(F.col(line_col))
-    parsed_ok = F.expr("try_parse_json(_body)").isNotNull()
-    is_object = F.startswith(F.col("_body"), F.lit("{")) & parsed_ok
+    quoted = F.regexp_replace(F.col("_body"), _BARE_NUMBER, '$1"$2"')
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    is_object = F.startswith(F.col("_body"), F.lit("{")) & F.col(f"_record.{CORRUPT}").isNull()
     kind = F.when(F.col("_body") == "", "blank").when(is_object, "object").otherwise("bad")
-    return lines.withColumn("_body", body).withColumn("line_kind", kind)
+    return (
+        lines.withColumn("_body", body)
+        .withColumn("_record", F.from_json(quoted, _PARSE_SCHEMA, options))
+        .withColumn("line_kind", kind)
+    )
+
+
+def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Lines with their ``line_kind`` ('blank', 'object' or 'bad')."""
+    return parse_lines(lines, line_col).drop("_record")
 
 
 def parse_bronze_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse landed lines against the nine-field bronze schema.
 
     Keys match exactly (case-sensitive); strings are decoded; a number keeps
-    its text as written (19.90 stays '19.90'), which is why bare numbers of
-    the nine keys are quoted before parsing. Other columns of ``lines`` are
-    carried through; blank lines give no row.
+    its text as written. Other columns of ``lines`` are carried through;
+    blank lines give no row and non-object lines an all-NULL row.
     """
-    df = classify_lines(lines, line_col).filter(F.col("line_kind") != "blank")
-    quoted = F.regexp_replace(F.col("_body"), _BARE_NUMBER, '$1"$2"')
-    record = F.when(F.col("line_kind") == "object", F.from_json(quoted, BRONZE))
+    parsed = parse_lines(lines, line_col).filter(F.col("line_kind") != "blank")
     keep = [c for c in lines.columns if c != line_col]
-    return df.select(*keep, *[record.getField(c).alias(c) for c in EVENT_FIELDS])
+    is_object = F.col("line_kind") == "object"
+    return parsed.select(*keep, *[F.when(is_object, F.col(f"_record.{c}")).alias(c) for c in EVENT_FIELDS])
 
 
 def hour_folder_range(start: datetime, end: datetime, prefix: str = "dataset/") -> tuple[str, str]:
