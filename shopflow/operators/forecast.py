@@ -180,16 +180,17 @@ def parse_predictions(replies: DataFrame, body: str = "body") -> DataFrame:
     ``valid_json`` tells a failed call (NULL or broken body) from a reply that
     was delivered but holds no usable count.
     """
-    doc = F.expr(f"try_parse_json({body})")
-    text = F.expr(f"try_variant_get(try_parse_json({body}), '$.content[0].text', 'string')")
-    reply_text = strip_text(text)
+    parsed = replies.withColumn("_doc", F.expr(f"try_parse_json({body})"))
+    text = F.expr("try_variant_get(_doc, '$.content[0].text', 'string')")
+    with_text = parsed.withColumn("reply_text", strip_text(text))
+    reply_text = F.col("reply_text")
     prediction = F.when(reply_text.rlike("^[0-9]+$"), reply_text.try_cast("bigint"))
-    return replies.select(
-        "*",
-        doc.isNotNull().alias("valid_json"),
-        reply_text.alias("reply_text"),
-        prediction.alias("prediction"),
-    ).withColumn("ok", F.col("prediction").isNotNull())
+    return (
+        with_text.withColumn("valid_json", F.col("_doc").isNotNull())
+        .withColumn("prediction", prediction)
+        .withColumn("ok", F.col("prediction").isNotNull())
+        .drop("_doc")
+    )
 
 
 def latest_run(df: DataFrame, run_col: str = "run_ts") -> DataFrame:
