@@ -86,3 +86,33 @@ def test_forecast_zero_law(spark, small):
         (F.col("forecasted_demand") == 0) != (F.col("units") * 14 < F.col("days"))
     )
     assert bad.count() == 0
+
+
+def test_upserts_are_idempotent(spark, odd):
+    import datetime as dt
+
+    from shopflow.operators.forecast import forecast_demand
+    from shopflow.operators.inventory import put_inventory, upsert_forecasts
+    from shopflow.plans.workspace import read_table
+
+    inventory = read_table(spark, odd, "inventory")
+    forecasts = forecast_demand(daily_sales_table(spark, odd)).checkpoint()
+    run_ts = dt.datetime(2026, 6, 1, 1)
+    once = upsert_forecasts(inventory, forecasts, run_ts).checkpoint()
+    twice = upsert_forecasts(once, forecasts, run_ts)
+    assert once.count() == twice.count() and once.exceptAll(twice).count() == 0
+    rows = once.limit(20)
+    put_once = put_inventory(inventory, rows).checkpoint()
+    put_twice = put_inventory(put_once, rows)
+    assert put_once.count() == put_twice.count() and put_once.exceptAll(put_twice).count() == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd):
+    from shopflow.operators.sales import build_daily_sales
+
+    raw = source_events(spark, odd)
+    a = build_daily_sales(build_silver(raw))
+    b = build_daily_sales(build_silver(raw.repartition(13, "user_id")))
+    key = ["product_id", "event_date", "daily_sales", "day_of_week", "month", "product_name", "category"]
+    assert a.select(*key).exceptAll(b.select(*key)).count() == 0
+    assert b.select(*key).exceptAll(a.select(*key)).count() == 0
