@@ -132,3 +132,17 @@ def test_read_bronze_hour_folders_reads_only_the_range(spark, scratch):
     df = ev.read_bronze_hour_folders(spark, root, dt.datetime(2026, 4, 10), dt.datetime(2026, 4, 11))
     assert sorted(r.user_id for r in df.collect()) == ["first", "inside"]
     assert ev.read_bronze_hour_folders(spark, root, dt.datetime(2026, 5, 1), dt.datetime(2026, 5, 2)).count() == 0
+
+
+def test_event_csv_reader_keeps_text_and_turns_null_into_empty(spark, scratch):
+    values = AWKWARD + [None, "line\nbreak"]
+    rows = [(str(n), "2026-03-01 10:00:00.000000", v) for n, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "ingest_seq string, arrival_ts string, product_name string")
+    (
+        df.write.option("header", True).option("quote", '"').option("escape", '"').option("quoteAll", True)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(f"{scratch}/feed")
+    )
+    back = ev.read_event_csv(spark, f"{scratch}/feed", multi_line=True)
+    got = {int(r.ingest_seq): r.product_name for r in back.collect()}
+    assert got == {n: ("" if v is None else v) for n, v in enumerate(values)}
