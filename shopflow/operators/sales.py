@@ -101,3 +101,20 @@ def product_conversion(silver: DataFrame) -> DataFrame:
         "conversion",
         F.when(F.col("views") > 0, F.col("purchases").cast("double") / F.col("views")),
     )
+
+
+def category_conversion_funnel(silver: DataFrame) -> DataFrame:
+    """Per category and week (Monday start, of the parsed event time): views,
+    add-to-carts, purchases and purchases per view. Category is exact text
+    and NULL is a group of its own, as are events without a parsed time."""
+    et = F.col("event_type")
+    week = F.date_trunc("week", F.col("timestamp"))
+    counts = silver.groupBy("category", week.alias("week_start")).agg(
+        F.count_if(et == "view").alias("views"),
+        F.count_if(et == "add_to_cart").alias("add_to_carts"),
+        F.count_if(et == "purchase").alias("purchases"),
+    )
+    return counts.withColumn(
+        "conversion",
+        F.when(F.col("views") > 0, F.col("purchases").cast("double") / F.col("views")),
+    )

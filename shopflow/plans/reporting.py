@@ -56,6 +56,11 @@ def product_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.product_conversion(silver_events(spark, tables_dir, ("event_type",)))
 
 
+def category_conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category and week: views, add-to-carts, purchases and conversion."""
+    return sales.category_conversion_funnel(silver_events(spark, tables_dir, ("event_type", "category")))
+
+
 def approx_distinct_users_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product: estimated distinct users and exact events."""
     return est.approx_distinct_users_per_product(silver_events(spark, tables_dir, ()))
@@ -168,3 +173,15 @@ WITH p AS (SELECT product_id FROM ({SILVER_ROWS_SQL}) WHERE event_type = 'purcha
 SELECT product_id, count(*)::BIGINT AS est_purchases FROM p GROUP BY product_id
 HAVING count(*) > 0.01 * (SELECT count(*) FROM p)
 """
+
+CATEGORY_FUNNEL_SQL = f"""
+SELECT category, date_trunc('week', "timestamp") AS week_start, views, add_to_carts, purchases,
+       CASE WHEN views > 0 THEN purchases::DOUBLE / views END AS conversion
+FROM (
+  SELECT category, date_trunc('week', "timestamp") AS "timestamp",
+         count(*) FILTER (WHERE event_type = 'view')::BIGINT AS views,
+         count(*) FILTER (WHERE event_type = 'add_to_cart')::BIGINT AS add_to_carts,
+         count(*) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchases
+  FROM ({SILVER_ROWS_SQL}) GROUP BY 1, 2
+)
+"""
