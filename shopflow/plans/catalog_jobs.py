@@ -12,7 +12,7 @@ from shopflow.operators.clean import build_silver
 from shopflow.operators.interactions import build_interactions
 from shopflow.operators.sales import build_daily_sales
 from shopflow.plans.workspace import read_table, run_folder
-from shopflow.plans.zone_jobs import run_build_interactions, source_events
+from shopflow.plans.zone_jobs import DAILY_SALES_SQL, SILVER_ROWS_SQL, run_build_interactions, source_events
 from shopflow.schemas import EVENT_FIELDS
 from shopflow.sources.events import read_bronze, write_bronze
 from shopflow.sources.zones import import_interactions as import_export
@@ -123,3 +123,13 @@ SELECT * FROM (VALUES
   ('gold_recommendations_ready', 'EVENT_TYPE', 'string', 3), ('gold_recommendations_ready', 'TIMESTAMP', 'bigint', 4)
 ) AS t(table_name, column_name, data_type, position)
 """
+
+ZONE_QUESTION_SQL = f"""
+WITH s AS ({SILVER_ROWS_SQL}),
+g AS (SELECT category, count(*) AS product_days FROM ({DAILY_SALES_SQL}) GROUP BY category)
+SELECT s.category, count(*)::BIGINT AS purchases, count(DISTINCT s.user_id)::BIGINT AS shoppers,
+       max(g.product_days)::BIGINT AS product_days
+FROM s LEFT JOIN g ON s.category IS NOT DISTINCT FROM g.category
+WHERE s.event_type = 'purchase'
+GROUP BY s.category
+"""

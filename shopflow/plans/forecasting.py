@@ -282,7 +282,7 @@ UNION ALL SELECT * FROM loaded
 """
 
 
-def _upsert_sql(forecasts: str, run_ts: str) -> str:
+def upsert_sql(forecasts: str, run_ts: str) -> str:
     """Inventory with (product_id, fd) forecasts upserted at ``run_ts`` (SQL text)."""
     return f"""
 SELECT coalesce(i.product_id, f.product_id) AS product_id, i.product_name, i.category, i.price, i.rating,
@@ -301,7 +301,7 @@ u AS (SELECT product_id, sum(daily_sales) AS units FROM d GROUP BY product_id)
 SELECT product_id, ((14 * units + days) // (2 * days))::BIGINT AS fd FROM u, span
 """
 
-REFRESH_FORECASTS_SQL = _upsert_sql(MEAN_FORECASTS_SQL, "TIMESTAMP '2026-06-01 01:00:00'")
+REFRESH_FORECASTS_SQL = upsert_sql(MEAN_FORECASTS_SQL, "TIMESTAMP '2026-06-01 01:00:00'")
 
 RESTOCK_CANDIDATES_SQL = f"""
 SELECT product_id, product_name, current_stock, forecasted_demand,
@@ -348,7 +348,7 @@ SELECT product_id, run_ts, prediction, prediction IS NOT NULL AS ok, replies::BI
 FROM r WHERE _rn = 1
 """
 
-APPLY_MODEL_FORECASTS_SQL = _upsert_sql(
+APPLY_MODEL_FORECASTS_SQL = upsert_sql(
     f"SELECT product_id, prediction AS fd, run_ts FROM ({LATEST_MODEL_FORECASTS_SQL}) WHERE ok", "f.run_ts"
 )
 
