@@ -104,3 +104,40 @@ def test_similarity_matches_brute_force(spark, events):
                 want[(i, j)] = (co, round(co / math.sqrt(len(users[i]) * len(users[j])), 9))
     got = {(r.item_id, r.similar_item_id): (r.co_users, round(r.score, 9)) for r in item_similarity(inter).collect()}
     assert got == want
+
+
+daily_rows = st.lists(
+    st.tuples(st.sampled_from(["10", "2", "3"]), st.integers(min_value=0, max_value=40), st.integers(1, 5)),
+    min_size=1, max_size=30,
+)
+
+
+@given(daily_rows)
+@SETTINGS
+def test_backtest_matches_brute_force(spark, rows):
+    import datetime as dt
+
+    from shopflow.operators.forecast import forecast_backtest
+
+    base = dt.date(2025, 1, 1)
+    sums = defaultdict(int)
+    for pid, offset, sales in rows:
+        sums[(pid, base + dt.timedelta(days=offset))] += sales
+    daily = spark.createDataFrame(
+        [(pid, dt.datetime.combine(day, dt.time()), n) for (pid, day), n in sums.items()],
+        "product_id string, event_date timestamp, daily_sales bigint",
+    )
+    first, last = base + dt.timedelta(days=10), base + dt.timedelta(days=25)
+    got = {(r.product_id, r.as_of): (r.units, r.forecast, r.actual, r.abs_error)
+           for r in forecast_backtest(daily, first, last, horizon_days=3, lookback_days=7).collect()}
+    want = {}
+    for pid in {p for p, _ in sums}:
+        a = first
+        while a <= last:
+            units = sum(n for (p, d), n in sums.items() if p == pid and a - dt.timedelta(days=6) <= d <= a)
+            actual = sum(n for (p, d), n in sums.items() if p == pid and a < d <= a + dt.timedelta(days=3))
+            if units or actual:
+                forecast = (2 * 3 * units + 7) // 14
+                want[(pid, a)] = (units, forecast, actual, abs(forecast - actual))
+            a += dt.timedelta(days=1)
+    assert got == want
