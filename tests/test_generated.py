@@ -141,3 +141,44 @@ def test_backtest_matches_brute_force(spark, rows):
                 want[(pid, a)] = (units, forecast, actual, abs(forecast - actual))
             a += dt.timedelta(days=1)
     assert got == want
+
+
+count_rows = st.lists(
+    st.tuples(
+        st.sampled_from(["7", "8", "9"]),
+        st.sampled_from(["dc-north", "store-017"]),
+        st.integers(min_value=0, max_value=3),
+        st.one_of(st.none(), st.integers(min_value=-5, max_value=60)),
+    ),
+    min_size=1, max_size=30,
+)
+
+
+@given(count_rows)
+@SETTINGS
+def test_stock_levels_match_brute_force(spark, rows):
+    import datetime as dt
+
+    from shopflow.operators.inventory import current_stock_levels
+
+    base = dt.datetime(2026, 5, 1)
+    df = spark.createDataFrame(
+        [(p, loc, base + dt.timedelta(hours=h), n) for p, loc, h, n in rows],
+        "product_id string, location string, counted_at timestamp, on_hand int",
+    )
+    latest = {}
+    for p, loc, h, n in rows:
+        if n is None:
+            continue
+        key = (p, loc)
+        if key not in latest or h > latest[key][0]:
+            latest[key] = (h, n)
+        elif h == latest[key][0]:
+            latest[key] = (h, min(n, latest[key][1]))
+    want = defaultdict(lambda: [0, 0, -1])
+    for (p, _), (h, n) in latest.items():
+        want[p][0] += n
+        want[p][1] += 1
+        want[p][2] = max(want[p][2], h)
+    got = {r.product_id: (r.current_stock, r.locations, r.last_counted_at) for r in current_stock_levels(df).collect()}
+    assert got == {p: (s, c, base + dt.timedelta(hours=h)) for p, (s, c, h) in want.items()}
