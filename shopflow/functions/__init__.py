@@ -1,0 +1 @@
+"""Column expressions: strict typing of raw event texts."""

@@ -1,0 +1 @@
+"""DataFrame-in, DataFrame-out transformations of the event flow."""

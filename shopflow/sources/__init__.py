@@ -1,0 +1 @@
+"""Readers and writers: the event feed, bronze, zones, exports and versioned tables."""

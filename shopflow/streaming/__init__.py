@@ -1,0 +1 @@
+"""Structured Streaming jobs and restart-safe micro-batch sinks."""
