@@ -30,3 +30,9 @@ def test_scan_reads_only_needed_columns(spark, small):
     plan = _plan(reporting.late_arrival_report(spark, small))
     schema = plan.split("ReadSchema:")[1].split("\n")[0] if "ReadSchema:" in plan else plan
     assert "product_name" not in schema
+
+
+def test_interactions_do_not_read_long_text_columns(spark, small):
+    plan = _plan(zone_jobs.interactions_table(spark, small))
+    schemas = [line for line in plan.split("ReadSchema:")[1:]]
+    assert schemas and all("product_name" not in s.split("\n")[0] for s in schemas)
