@@ -34,5 +34,5 @@ def test_scan_reads_only_needed_columns(spark, small):
 
 def test_interactions_do_not_read_long_text_columns(spark, small):
     plan = _plan(zone_jobs.interactions_table(spark, small))
-    schemas = [line for line in plan.split("ReadSchema:")[1:]]
+    schemas = plan.split("ReadSchema:")[1:]
     assert schemas and all("product_name" not in s.split("\n")[0] for s in schemas)
