@@ -84,19 +84,38 @@ def read_bronze(spark: SparkSession, path, order_by: str | None = "ingest_seq")
     return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
 
 
-def read_bronze_hours(
-    spark: SparkSession, path: str, start: datetime, end: datetime, order_by: str | None = "ingest_seq"
-) -> DataFrame:
-    """Scan only the bronze arrival-hour partitions in [start, end).
+def in_hour_partitions(df: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Rows of the (ingest_date, ingest_hour) partitions whose hour lies in [start, end).
 
-    The filter is on the partition columns alone, so Spark prunes the folders
-    before listing files inside them.
+    The filter refers to the partition columns alone, so Spark prunes the
+    folders before listing the files inside them.
     """
-    df = read_bronze(spark, path, order_by)
     hour_start = F.to_timestamp(F.col("ingest_date")) + F.make_interval(hours=F.col("ingest_hour"))
     return df.filter((hour_start >= F.lit(start)) & (hour_start < F.lit(end)))
 
 
+def read_bronze_hours(
+    spark: SparkSession, path: str, start: datetime, end: datetime, order_by: str | None = "ingest_seq"
+) -> DataFrame:
+    """Scan only the bronze arrival-hour partitions in [start, end)."""
+    return in_hour_partitions(read_bronze(spark, path, order_by), start, end)
+
+
+def with_folder_partitions(lines: DataFrame, key_col: str = "object_key") -> DataFrame:
+    """Add ingest_date and ingest_hour of each line's ``yyyy/MM/dd/HH`` object folder,
+    the partition columns of a landed zone stored by folder."""
+    folder_hour = F.try_to_timestamp(hour_folder(key_col), F.lit("yyyy/MM/dd/HH"))
+    return lines.withColumns({"ingest_date": F.to_date(folder_hour), "ingest_hour": F.hour(folder_hour)})
+
+
+def read_landed_hours(spark: SparkSession, path: str, start: datetime, end: datetime) -> DataFrame:
+    """Parsed lines of a landed zone stored by folder (see ``with_folder_partitions``),
+    reading only the hour folders in [start, end); the folder decides, not the
+    landing time or the event time inside a line."""
+    lines = in_hour_partitions(spark.read.parquet(path), start, end)
+    return parse_bronze_lines(lines.select("line_id", "object_key", "line"))
+
+
 def hour_folder_paths(root: str, start: datetime, end: datetime) -> list[str]:
     """Paths ``root/yyyy/MM/dd/HH`` of every hour in [start, end)."""
     hour = start.replace(minute=0, second=0, microsecond=0)

@@ -146,3 +146,19 @@ def test_event_csv_reader_keeps_text_and_turns_null_into_empty(spark, scratch):
     back = ev.read_event_csv(spark, f"{scratch}/feed", multi_line=True)
     got = {int(r.ingest_seq): r.product_name for r in back.collect()}
     assert got == {n: ("" if v is None else v) for n, v in enumerate(values)}
+
+
+def test_landed_zone_by_folder_reads_only_the_range(spark, scratch):
+    import datetime as dt
+
+    # Made-up landed lines; the second sits in an in-range folder but carries an older event time.
+    rows = [
+        (1, "dataset/2026/04/09/23/o1", '{"user_id": "before", "timestamp": "2026-04-09 23:10:00.1"}'),
+        (2, "dataset/2026/04/10/05/o2", '{"user_id": "inside", "timestamp": "2026-04-08 05:00:00.1"}'),
+        (3, "dataset/2026/04/11/00/o3", '{"user_id": "after", "timestamp": "2026-04-10 23:59:00.1"}'),
+    ]
+    lines = spark.createDataFrame(rows, "line_id bigint, object_key string, line string")
+    ev.with_folder_partitions(lines).write.partitionBy("ingest_date", "ingest_hour").parquet(f"{scratch}/landed")
+    df = ev.read_landed_hours(spark, f"{scratch}/landed", dt.datetime(2026, 4, 10), dt.datetime(2026, 4, 11))
+    assert [(r.line_id, r.user_id) for r in df.collect()] == [(2, "inside")]
+    assert "PartitionFilters: [isnotnull(ingest_date" in df._jdf.queryExecution().executedPlan().toString()
