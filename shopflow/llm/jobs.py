@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import mixing, pii, quality, secrets, toxicity
+from shopflow.llm import jaccard, mixing, neighbours, pii, quality, secrets, toxicity
 from shopflow.llm.labelled import fold
 
 
@@ -44,3 +44,13 @@ def quality_texts(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Keys, tokens and passwords in every document, to be removed before training."""
     return secrets.span_report(documents(spark, folder))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their 4-word shingles."""
+    return jaccard.near_duplicates(documents(spark, folder), size=4, percent=85)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return neighbours.nearest_neighbours(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
