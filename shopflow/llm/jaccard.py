@@ -248,3 +248,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     smallest = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("smallest"))
     return grouped.join(smallest, "group", "left").select(
         "doc_id", "n_shingles", F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id"), "group")
+
+
+def one_per_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group, the one with the smallest id stays.
+
+    All columns are unchanged. Texts without words are no duplicates and stay. A group without any id
+    keeps one of its texts, and a repeated row stays once.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), size, percent).where("group IS NOT NULL")
+    firsts = groups.where("doc_id = component_id").groupBy("doc_id").count().checkpoint()
+    empty = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]")), F.lit(0)) == 0
+    keyed = docs.withColumn("__key", key)
+    kept = keyed.join(firsts.select(F.col("doc_id").alias("__key")), "__key", "left_semi")
+    if not firsts.where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["__key"])
+    return kept.select(*docs.columns).union(docs.where(empty))

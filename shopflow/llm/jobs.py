@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import jaccard, mixing, neighbours, pii, quality, secrets, toxicity
+from shopflow.llm import decontaminate, jaccard, mixing, neighbours, pii, quality, repeats, secrets, suffix_model, toxicity
 from shopflow.llm.labelled import fold
 
 
@@ -18,10 +18,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return pii.span_report(documents(spark, folder))
 
 
-def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+def mix_by_source(docs: DataFrame) -> DataFrame:
     """Words to take from each document so that the sources meet their shares of the training mix."""
     pool = F.col("pools")[0]
-    return mixing.mix_sources(documents(spark, folder), F.array("source")).select(
+    return mixing.mix_sources(docs, F.array("source")).select(
         "doc_id", "size", pool["size"].alias("source_size"), pool["target"].alias("target"), "taken")
 
 
@@ -54,3 +54,26 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return neighbours.nearest_neighbours(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that repeat an item of the benchmark, with the place."""
+    return decontaminate.find_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages of 35 words that repeat are removed."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    return repeats.remove_repeats(docs, size=35).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is; a seventh of the ids is held out from learning to measure it."""
+    held_out = fold(F.col("doc_id"), 7) == 2
+    docs = documents(spark, folder).select("doc_id", held_out.alias("held_out"), "text")
+    return suffix_model.score_texts(docs, ~F.coalesce("held_out", F.lit(True)))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The training mix of all documents."""
+    return mix_by_source(documents(spark, folder))

@@ -49,21 +49,19 @@ def size_difference(text: str, good: zstandard.ZstdCompressor, bad: zstandard.Zs
     return saved / max(1, sum(map(len, cut)))
 
 
-def with_difference(docs: DataFrame, good: bytes, bad: bytes) -> DataFrame:
-    """Replace ``text`` by ``difference``; a null text counts as empty."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def difference_of(text: Column, good: bytes, bad: bytes) -> Column:
+    """The size difference of each text; a null one counts as empty."""
+    @F.pandas_udf("double")
+    def run(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         compressors = []
         for content in (good, bad):
             dictionary = zstandard.ZstdCompressionDict(content)
             dictionary.precompute_compress(level=LEVEL)
             compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False, write_dict_id=False))
-        for batch in batches:
-            values = [size_difference(text or "", *compressors) for text in batch.pop("text")]
-            yield batch.assign(difference=values)
+        for texts in parts:
+            yield pd.Series([size_difference(text or "", *compressors) for text in texts], dtype="float64")
 
-    others = docs.drop("text")
-    schema = others.select("*", F.lit(0.0).alias("difference")).schema
-    return docs.select(*others.columns, "text").mapInPandas(run, schema)
+    return run(text)
 
 
 def build_dictionary(sample: DataFrame, label: float) -> bytes:
@@ -98,7 +96,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, trains: Column, rows: int =
         if groups < 4:
             return QualityModel(b"", b"", None, float(good / total) if total else 0.0)
         dictionaries = [build_dictionary(sample.where("NOT calibrates"), label) for label in (1.0, 0.0)]
-        rated = with_difference(sample.where("calibrates").select("label", "text"), *dictionaries)
+        rated = sample.where("calibrates").select("label", difference_of(F.col("text"), *dictionaries).alias("difference"))
         return QualityModel(*dictionaries, fit_calibration(rated, "difference"), float(good / total))
     finally:
         sample.unpersist()
@@ -107,11 +105,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, trains: Column, rows: int =
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the chance from 0 to 1 that a person would label the text good.
 
-    ``docs`` needs ``text``, which the result lacks; its other columns pass through. Every row gets a
+    ``docs`` needs ``text``; all its columns pass through, but for an earlier ``score``. Every row gets a
     score: null and empty texts have a size difference of 0.
     """
+    docs = docs.drop("score")
     if model.calibration is None:
-        return docs.drop("text").withColumn("score", F.lit(model.base))
-    kept = [c for c in docs.columns if c != "text"]
-    rated = with_difference(docs.select(F.struct(*kept).alias("row"), "text"), model.good, model.bad)
+        return docs.withColumn("score", F.lit(model.base))
+    rated = docs.select(F.struct("*").alias("row"), difference_of(F.col("text"), model.good, model.bad).alias("difference"))
     return calibrated(rated, "difference", model.calibration).select("row.*", F.col("chance").alias("score"))

@@ -81,16 +81,13 @@ def text_features(text: str, words: frozenset[str], stems: frozenset[str]) -> li
     ]
 
 
-def with_features(docs: DataFrame, words: frozenset[str], stems: frozenset[str]) -> DataFrame:
-    """Replace ``text`` by ``features``, an array in the order of ``FEATURES``; a null text counts as empty."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            values = [text_features(text or "", words, stems) for text in batch.pop("text")]
-            yield batch.assign(features=values)
+def features_of(text: Column, words: frozenset[str], stems: frozenset[str]) -> Column:
+    """The array of ``FEATURES`` of each text; a null one counts as empty."""
+    @F.pandas_udf("array<double>")
+    def run(texts: pd.Series) -> pd.Series:
+        return pd.Series([text_features(text or "", words, stems) for text in texts])
 
-    others = docs.drop("text")
-    schema = others.select("*", F.array(F.lit(0.0)).alias("features")).schema
-    return docs.select(*others.columns, "text").mapInPandas(run, schema)
+    return run(text)
 
 
 def learn_lexicon(sample: DataFrame) -> tuple[frozenset[str], frozenset[str]]:
@@ -128,8 +125,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, trains: Column, rows: int =
     """
     sample = labelled_sample(docs, labels, "toxic", trains, rows)
     words, stems = learn_lexicon(sample)
-    rows_seen = with_features(sample, words, stems).select(
-        "label", array_to_vector("features").alias("features"), (F.xxhash64("doc_id") % 3 == 0).alias("calibrates"))
+    rows_seen = sample.select(
+        "label", array_to_vector(features_of(F.col("text"), words, stems)).alias("features"), (F.xxhash64("doc_id") % 3 == 0).alias("calibrates"))
     rows_seen = rows_seen.repartition(6).persist()
     try:
         total, toxic, groups = rows_seen.agg(F.count("*"), F.sum("label"), F.count_distinct("calibrates", "label")).first()
@@ -145,13 +142,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, trains: Column, rows: int =
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the chance from 0 to 1 that a person would label the text toxic.
 
-    ``docs`` needs ``text``, which the result lacks; its other columns pass through. Every row gets a
+    ``docs`` needs ``text``; all its columns pass through, but for an earlier ``score``. Every row gets a
     score: null and empty texts count as texts without words.
     """
-    rated = with_features(docs, model.words, model.stems)
+    docs = docs.drop("score")
     if model.trees is None or model.calibration is None:
-        return rated.drop("features").withColumn("score", F.lit(model.base))
-    kept = [c for c in docs.columns if c != "text"]
-    rated = rated.select(F.struct(*kept).alias("row"), array_to_vector("features").alias("features"))
-    rated = model.trees.transform(rated).select("row", vector_to_array("probability")[1].alias("raw"))
+        return docs.withColumn("score", F.lit(model.base))
+    features = features_of(F.col("text"), model.words, model.stems)
+    rated = model.trees.transform(docs.select(F.struct("*").alias("row"), array_to_vector(features).alias("features")))
+    rated = rated.select("row", vector_to_array("probability")[1].alias("raw"))
     return calibrated(rated, "raw", model.calibration).select("row.*", F.col("chance").alias("score"))
