@@ -6,8 +6,9 @@ groups, each of which is searched on its own:
 
 1. Neighbouring suffixes with the same smallest run form a stretch. Runs that occur in one place of one
    text can't begin a repeat and drop out; in most corpora that is most of them.
-2. The suffixes of a group are sorted, which lists the leaves of their tree in order. Neighbours that
-   agree in ``size`` words hang from an internal node at least that deep: a repeat.
+2. In the tree of a group, suffixes that agree in ``size`` words hang from one internal node of that depth,
+   a repeat if it has two leaves. A node is named by the hash of its words, so sorting the suffixes of a
+   group by these names lists the leaves of each node next to each other.
 3. A group with more than ``GROUP_SUFFIXES`` suffixes is split by a longer prefix, the whole window.
    Its suffixes are then equal by their group alone, and no group has to fit in memory.
 
@@ -78,27 +79,29 @@ def equal_neighbours(keys: np.ndarray) -> np.ndarray:
     return np.append(same, False) | np.append(False, same)
 
 
-def deep_suffixes(contents: list[np.ndarray], size: int) -> list[np.ndarray]:
-    """For each stretch of words, which of its suffixes share their first ``size`` words with another suffix."""
-    suffixes = np.concatenate([np.lib.stride_tricks.sliding_window_view(words, size) for words in contents])
-    # Byte order does for a sort that only has to bring equal beginnings together.
-    leaves = np.ascontiguousarray(suffixes).view(np.dtype((np.void, size * suffixes.itemsize))).ravel()
+def repeated_leaves(nodes: list[np.ndarray]) -> list[np.ndarray]:
+    """For each stretch, which of its suffixes share their node with another suffix."""
+    leaves = np.concatenate(nodes)
     order = np.argsort(leaves)
-    deep = np.zeros(len(leaves), bool)
-    deep[order] = equal_neighbours(leaves[order])
-    return np.split(deep, np.cumsum([len(words) - size + 1 for words in contents])[:-1])
+    repeated = np.zeros(len(leaves), bool)
+    repeated[order] = equal_neighbours(leaves[order])
+    return np.split(repeated, np.cumsum([len(n) for n in nodes])[:-1])
+
+
+def _suffix_count(rows: pd.DataFrame) -> int:
+    return sum(1 if nodes is None else len(nodes) // 8 for nodes in rows["nodes"])
 
 
 def _repeated_in(rows: pd.DataFrame, size: int) -> pd.DataFrame:
     """``text_hash, start, end`` in words of the repeats in some whole groups, sorted by group."""
-    split = rows["content"].isna().to_numpy()
+    split = rows["nodes"].isna().to_numpy()
     long_prefix, short = rows[split], rows[~split]
     equal = long_prefix[equal_neighbours(long_prefix["group"].to_numpy())] if len(long_prefix) else long_prefix
     found = [pd.DataFrame({"text_hash": equal["text_hash"], "start": equal["first"], "end": equal["first"] + size})]
     if len(short):
         texts, starts, ends = [], [], []
-        deep = deep_suffixes([np.frombuffer(c, np.uint32) for c in short["content"]], size)
-        for text, first, marks in zip(short["text_hash"], short["first"], deep, strict=True):
+        repeated = repeated_leaves([np.frombuffer(n, np.uint64) for n in short["nodes"]])
+        for text, first, marks in zip(short["text_hash"], short["first"], repeated, strict=True):
             if marks.any():
                 edges = np.flatnonzero(np.diff(np.concatenate([[0], marks.view(np.int8), [0]])))
                 texts += [text] * (len(edges) // 2)
@@ -108,8 +111,11 @@ def _repeated_in(rows: pd.DataFrame, size: int) -> pd.DataFrame:
     return pd.concat(found).astype({"text_hash": "int64", "start": "int32", "end": "int32"})
 
 
-def find_repeats(docs: DataFrame, size: int, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
-    """``text_hash, repeats``: for each different text, spans of words that also begin elsewhere, in this text or another."""
+def find_repeats(docs: DataFrame, hashed: DataFrame, size: int, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
+    """``text_hash, repeats``: for each different text, spans of words that also begin elsewhere, in this text or another.
+
+    ``hashed`` has the rows of ``docs`` with their ``text_hash``.
+    """
     by_prefix = Window.partitionBy("prefix")
     place = F.xxhash64("text_hash", "first")
     shared = (
@@ -120,52 +126,53 @@ def find_repeats(docs: DataFrame, size: int, group_suffixes: int = GROUP_SUFFIXE
     )
     wanted = shared.groupBy("text_hash").agg(F.collect_set(F.struct("prefix", "first", "suffixes", (F.col("total") > group_suffixes).alias("large"))).alias("parts"))
 
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in batches:
-            rows = {name: [] for name in ("group", "text_hash", "first", "content")}
+            rows = {name: [] for name in ("group", "text_hash", "first", "nodes")}
             texts, parts = batch.column("text_hash").to_pylist(), batch.column("parts")
             for chunk in words(batch.column("text")):
                 for i, (a, b) in enumerate(zip(chunk.rows[:-1], chunk.rows[1:], strict=True), chunk.first):
-                    hashes = chunk.hashes[a:b]
-                    short = (hashes >> np.uint64(32)).astype(np.uint32)
+                    if texts[i] == last:  # copies of a text come in a row, and one of them is enough
+                        continue
+                    last = texts[i]
+                    nodes = spans_hash(chunk.hashes[a:b], np.arange(b - a - size + 1), np.arange(size, b - a + 1))
                     for part in parts[i].as_py():
                         first, count = part["first"], part["suffixes"]
                         if part["large"]:
-                            starts = np.arange(first, first + count)
-                            rows["group"] += spans_hash(hashes, starts, starts + size).view(np.int64).tolist()
-                            rows["first"] += starts.tolist()
-                            rows["content"] += [None] * count
+                            rows["group"] += nodes[first : first + count].view(np.int64).tolist()
+                            rows["first"] += range(first, first + count)
+                            rows["nodes"] += [None] * count
                         else:
                             rows["group"].append(part["prefix"])
                             rows["first"].append(first)
-                            rows["content"].append(short[first : first + count + size - 1].tobytes())
+                            rows["nodes"].append(nodes[first : first + count].tobytes())
                             count = 1
-                        rows["text_hash"] += [texts[i]] * count
+                        rows["text_hash"] += [last] * count
             yield pa.record_batch([pa.array(rows["group"], pa.int64()), pa.array(rows["text_hash"], pa.int64()),
-                                   pa.array(rows["first"], pa.int32()), pa.array(rows["content"], pa.binary())], list(rows))
+                                   pa.array(rows["first"], pa.int32()), pa.array(rows["nodes"], pa.binary())], list(rows))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
         weight = 0
         for batch in batches:
             held.append(batch)
-            weight += int(batch["content"].str.len().fillna(4).sum()) // 4
+            weight += _suffix_count(batch)
             if weight < 2 * group_suffixes:
                 continue
             rows = pd.concat(held, ignore_index=True)
             last = int(np.searchsorted(rows["group"], rows["group"].iloc[-1]))
             if last:
                 yield _repeated_in(rows.iloc[:last], size)
-            elif rows["content"].isna().all():
+            elif rows["nodes"].isna().all():
                 yield _repeated_in(rows, size)
                 last = len(rows) - 1  # compared with what follows
             held = [rows.iloc[last:]]
-            weight = int(held[0]["content"].str.len().fillna(4).sum()) // 4
+            weight = _suffix_count(held[0])
         if held:
             yield _repeated_in(pd.concat(held, ignore_index=True), size)
 
-    texts = _texts(docs.select("text")).dropDuplicates(["text_hash"])
-    groups = texts.join(wanted, "text_hash").mapInArrow(suffixes, "group long, text_hash long, first int, content binary")
+    groups = hashed.join(wanted, "text_hash").mapInArrow(suffixes, "group long, text_hash long, first int, nodes binary")
     found = groups.repartition("group").sortWithinPartitions("group").mapInPandas(search, "text_hash long, start int, end int")
     return found.groupBy("text_hash").agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
 
@@ -177,8 +184,10 @@ def remove_repeats(docs: DataFrame, size: int = 50, group_suffixes: int = GROUP_
     space, next to ``n_words`` and ``n_removed``. All copies of a repeat go, the first one too, and repeats are
     judged on the texts as they came. A null or empty text has no words, a text shorter than ``size`` no repeats.
     """
-    copies = _texts(docs.select("text")).groupBy("text_hash").agg((F.count("*") > 1).alias("copied"))
-    known = copies.join(find_repeats(docs, size, group_suffixes), "text_hash", "left").where("copied OR repeats IS NOT NULL")
+    # Both joins below need the texts dealt out by their hash; with the same columns, Spark does that once.
+    hashed = _texts(docs)
+    copies = hashed.groupBy("text_hash").agg((F.count("*") > 1).alias("copied"))
+    known = copies.join(find_repeats(docs, hashed, size, group_suffixes), "text_hash", "left").where("copied OR repeats IS NOT NULL")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,4 +209,4 @@ def remove_repeats(docs: DataFrame, size: int = 50, group_suffixes: int = GROUP_
 
     schema = docs.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
     names = schema.names
-    return _texts(docs).join(known, "text_hash", "left").mapInArrow(cut, schema)
+    return hashed.join(known, "text_hash", "left").mapInArrow(cut, schema)
