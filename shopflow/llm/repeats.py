@@ -121,8 +121,8 @@ def find_repeats(docs: DataFrame, hashed: DataFrame, size: int, group_suffixes:
     shared = (
         _stretches(docs, size).withColumn("place", place)
         .select("*", F.min("place").over(by_prefix).alias("a"), F.max("place").over(by_prefix).alias("b"), F.sum("suffixes").over(by_prefix).alias("total"))
-        # One stretch alone can still repeat itself.
-        .where("a <> b OR suffixes > 1")
+        # A stretch alone repeats itself only if its run of words occurs in it twice, which makes it longer than usual.
+        .where(F.expr("a <> b") | (F.col("suffixes") > size - GRAM + 1))
     )
     wanted = shared.groupBy("text_hash").agg(F.collect_set(F.struct("prefix", "first", "suffixes", (F.col("total") > group_suffixes).alias("large"))).alias("parts"))
 
