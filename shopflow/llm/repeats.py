@@ -39,11 +39,14 @@ def smallest_runs(grams: np.ndarray, count: int) -> np.ndarray:
     return np.minimum(least[: len(grams) - count + 1], least[count - width : len(grams) - width + 1])
 
 
-def stretches(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Prefix hash, first suffix and number of suffixes of each stretch of a text."""
-    least = smallest_runs(shingle_hashes(hashes, GRAM), size - GRAM + 1)
+def stretches(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Prefix hash, first suffix and number of suffixes of each stretch of a text, and whether the text has the prefix twice."""
+    grams = shingle_hashes(hashes, GRAM)
+    least = smallest_runs(grams, size - GRAM + 1)
     first = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
-    return least[first].view(np.int64), first, np.diff(np.append(first, len(least)))
+    in_order = np.sort(grams)
+    twice = np.isin(least[first], in_order[1:][in_order[1:] == in_order[:-1]])
+    return least[first].view(np.int64), first, np.diff(np.append(first, len(least))), twice
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -65,12 +68,12 @@ def _stretches(docs: DataFrame, size: int) -> DataFrame:
                 texts = spans_hash(chunk.hashes, chunk.rows[:-1], chunk.rows[1:]).view(np.int64)
                 found = [(text, stretches(chunk.hashes[a:b], size)) for text, a, b in zip(texts, chunk.rows[:-1], chunk.rows[1:], strict=True) if b - a >= size]
                 if found:
-                    prefix, first, suffixes = (np.concatenate([f[1][k] for f in found]) for k in range(3))
+                    prefix, first, suffixes, twice = (np.concatenate([f[1][k] for f in found]) for k in range(4))
                     text = np.repeat([f[0] for f in found], [len(f[1][0]) for f in found])
-                    yield pa.record_batch([pa.array(x) for x in (prefix, text, first.astype(np.int32), suffixes.astype(np.int32))],
-                                          ["prefix", "text_hash", "first", "suffixes"])
+                    yield pa.record_batch([pa.array(x) for x in (prefix, text, first.astype(np.int32), suffixes.astype(np.int32), twice)],
+                                          ["prefix", "text_hash", "first", "suffixes", "twice"])
 
-    return docs.select("text").mapInArrow(run, "prefix long, text_hash long, first int, suffixes int")
+    return docs.select("text").mapInArrow(run, "prefix long, text_hash long, first int, suffixes int, twice boolean")
 
 
 def equal_neighbours(keys: np.ndarray) -> np.ndarray:
@@ -121,8 +124,8 @@ def find_repeats(docs: DataFrame, hashed: DataFrame, size: int, group_suffixes:
     shared = (
         _stretches(docs, size).withColumn("place", place)
         .select("*", F.min("place").over(by_prefix).alias("a"), F.max("place").over(by_prefix).alias("b"), F.sum("suffixes").over(by_prefix).alias("total"))
-        # A stretch alone repeats itself only if its run of words occurs in it twice, which makes it longer than usual.
-        .where(F.expr("a <> b") | (F.col("suffixes") > size - GRAM + 1))
+        # A lone stretch can repeat itself, but only if its prefix occurs in it twice.
+        .where("a <> b OR twice")
     )
     wanted = shared.groupBy("text_hash").agg(F.collect_set(F.struct("prefix", "first", "suffixes", (F.col("total") > group_suffixes).alias("large"))).alias("parts"))
 
