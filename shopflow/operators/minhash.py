@@ -7,8 +7,7 @@ Signatures are plain min aggregates, combined partially before the shuffle.
 
 Candidates are the items that agree on some signature value. Agreeing on
 value k means sharing the user with the smallest k-th hash, so a group of
-agreeing items is a subset of one user's (capped) history: groups are bounded
-by the same per-user cap as the exact method, and each item joins only
+agreeing items is a subset of one user's history, and each item joins only
 ``num_hashes`` groups however many users it has. The agreement count gives
 the Jaccard estimate, from which co-users and the cosine score follow.
 """
@@ -18,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.operators.similarity import capped_user_items
+from shopflow.operators.similarity import user_items
 from shopflow.plans.workspace import shared_root
 
 
@@ -31,7 +30,7 @@ def minhash_signatures(edges: DataFrame, num_hashes: int = 32) -> DataFrame:
 
 
 def approx_item_similarity(
-    inter: DataFrame, num_hashes: int = 32, max_items_per_user: int = 500
+    inter: DataFrame, num_hashes: int = 32, max_items_per_user: int | None = None
 ) -> DataFrame:
     """Estimated similarity of item pairs that agree on at least one signature value.
 
@@ -39,7 +38,7 @@ def approx_item_similarity(
     rounded), n_i, n_j (exact) and score, the cosine co_users / sqrt(n_i * n_j).
     """
     shared_root(inter.sparkSession)
-    sig = minhash_signatures(capped_user_items(inter, max_items_per_user), num_hashes).checkpoint()
+    sig = minhash_signatures(user_items(inter, max_items_per_user), num_hashes).checkpoint()
     a, b = sig.alias("a"), sig.alias("b")
     agree = (
         a.join(b, (F.col("a.k") == F.col("b.k")) & (F.col("a.v") == F.col("b.v")) & (F.col("a.item") < F.col("b.item")))

@@ -40,7 +40,7 @@ def run_daily(
     run_ts: datetime,
     root: str | None = None,
     neighbours_per_item: int = 5,
-    max_items_per_user: int = 500,
+    max_items_per_user: int | None = None,
 ) -> dict[str, DataFrame]:
     """Run every stage of the day and return each written zone as read back."""
     prepare_session(spark)

@@ -4,7 +4,7 @@ crawler account with far more items than the per-user cap. Rows are made up."""
 from pyspark.sql import functions as F
 
 from shopflow.operators.clean import build_silver
-from shopflow.operators.similarity import capped_user_items, item_similarity
+from shopflow.operators.similarity import user_items, item_similarity
 from shopflow.schemas import EVENT_FIELDS
 
 
@@ -34,11 +34,18 @@ def test_hot_copy_group_collapses_before_the_shuffle(spark):
     assert "Window" not in plan
 
 
-def test_crawler_history_is_capped(spark):
+def test_all_items_of_a_crawler_count_by_default(spark):
+    rows = [("crawler", f"i{n}", "view", n) for n in range(800)]
+    inter = spark.createDataFrame(rows, "USER_ID string, ITEM_ID string, EVENT_TYPE string, TIMESTAMP bigint")
+    assert user_items(inter).count() == 800
+    assert item_similarity(inter).count() == 800 * 799
+
+
+def test_crawler_history_can_be_limited(spark):
     rows = [("crawler", f"i{n}", "view", 1000 + n) for n in range(800)]
     rows += [(f"u{n}", f"i{n % 5}", "view", 5) for n in range(50)]
     inter = spark.createDataFrame(rows, "USER_ID string, ITEM_ID string, EVENT_TYPE string, TIMESTAMP bigint")
-    kept = capped_user_items(inter, max_items_per_user=100)
+    kept = user_items(inter, max_items_per_user=100)
     crawler = kept.filter(F.col("user") == "crawler")
     assert crawler.count() == 100
     assert crawler.agg(F.min("item")).first()[0] == "i700"  # the latest 100 items
