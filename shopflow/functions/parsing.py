@@ -70,3 +70,13 @@ def epoch_seconds(c) -> Column:
 def strip_text(c) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
     return F.regexp_replace(_col(c), r"\A\s+|\s+\z", "")
+
+
+def is_one_json_value(text: Column) -> Column:
+    """Whether a text is exactly one JSON value, with nothing after it.
+
+    Spark's parsers stop after the first complete value. What follows it breaks at
+    least one of two wrappings, as a list element and as a member of an object.
+    """
+    in_list, in_object = F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"v":'), text, F.lit("}"))
+    return F.try_parse_json(in_list).isNotNull() & F.try_parse_json(in_object).isNotNull()

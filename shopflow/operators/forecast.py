@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.parsing import strip_text
+from shopflow.functions.parsing import is_one_json_value, strip_text
 from shopflow.operators.inventory import upsert_forecasts
 
 
@@ -180,7 +180,8 @@ def parse_predictions(replies: DataFrame, body: str = "body") -> DataFrame:
     ``valid_json`` tells a failed call (NULL or broken body) from a reply that
     was delivered but holds no usable count.
     """
-    parsed = replies.withColumn("_doc", F.expr(f"try_parse_json({body})"))
+    document = F.when(is_one_json_value(F.col(body)), F.try_parse_json(F.col(body)))
+    parsed = replies.withColumn("_doc", document)
     text = F.expr("try_variant_get(_doc, '$.content[0].text', 'string')")
     with_text = parsed.withColumn("reply_text", strip_text(text))
     reply_text = F.col("reply_text")

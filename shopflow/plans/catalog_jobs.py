@@ -37,7 +37,7 @@ def build_zones(spark: SparkSession, tables_dir: str) -> dict:
     root = run_folder(spark, "zones")
     feed = read_table(spark, tables_dir, "shop_events")
     write_bronze(feed, f"{root}/bronze/dataset")
-    bronze = read_bronze(spark, f"{root}/bronze/dataset", order_by=None).select(*EVENT_FIELDS)
+    bronze = read_bronze(spark, f"{root}/bronze/dataset", order_by=None).select(*EVENT_FIELDS).fillna("")
     silver_path = f"{root}/silver/cleaned_data"
     write_zone(build_silver(source_events(spark, tables_dir)), silver_path)
     silver = read_zone(spark, silver_path)

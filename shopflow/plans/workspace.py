@@ -23,9 +23,11 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     Event times carry no zone and are defined as UTC, so the session zone
     must be UTC for text to parse to the right instant. Adaptive execution
     re-plans joins and shuffle partition counts from runtime sizes: a join
-    side is broadcast only after its measured size is below the threshold.
+    side is broadcast only after its measured size is below the threshold. JSON
+    documents that repeat a key are valid; the last value counts.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopflow.functions.parsing import is_one_json_value
 from shopflow.schemas import BRONZE, EVENT_FIELDS
 
 BYTE_ORDER_MARK = "﻿"
@@ -184,13 +185,13 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     Each line is parsed once. A blank line gives no record; an object gives
     its fields; anything else (a cut-off object, an array, a JSON null or
-    scalar) gives an all-NULL record. Bare numbers of the nine keys are quoted
+    scalar, anything after the object) gives an all-NULL record. Bare numbers of the nine keys are quoted
     first so that a number keeps its text as written (19.90 stays '19.90').
     """
     body = _line_body(F.col(line_col))
     quoted = F.regexp_replace(F.col("_body"), _BARE_NUMBER, '$1"$2"')
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    is_object = F.startswith(F.col("_body"), F.lit("{")) & F.col(f"_record.{CORRUPT}").isNull()
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": False, "allowNonNumericNumbers": False}
+    is_object = F.startswith(F.col("_body"), F.lit("{")) & F.col(f"_record.{CORRUPT}").isNull() & is_one_json_value(F.col("_body"))
     kind = F.when(F.col("_body") == "", "blank").when(is_object, "object").otherwise("bad")
     return (
         lines.withColumn("_body", body)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,7 +85,13 @@ def import_interactions(spark: SparkSession, csv_path, dataset_root: str) -> Dat
             F.col("TIMESTAMP")
         ),
     )
-    return publish_version(spark, checked, dataset_root)
+    # Header names are compared while the files are read, by the session's rule for column names.
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        return publish_version(spark, checked, dataset_root)
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
 
 
 # ---------------------------------------------------------------------------
@@ -97,12 +104,19 @@ def _version_log(root: str) -> str:
     return root.rstrip("/") + "/_versions"
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was ever written there."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the latest published version of a table, or None."""
     try:
         log = spark.read.schema(VERSION_LOG_SCHEMA).json(_version_log(root))
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if is_missing_path(error):
+            return None
+        raise
     row = log.orderBy(F.desc("published_at")).select("folder").first()
     return row[0] if row else None
 

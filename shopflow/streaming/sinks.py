@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.sources.zones import current_version, publish_version
+from shopflow.sources.zones import current_version, is_missing_path, publish_version
 
 
 def null_safe_match(left: DataFrame, right: DataFrame, keys) -> F.Column:
@@ -62,8 +63,10 @@ def unseen_rows(batch: DataFrame, seen_root: str, batch_id: int, keys) -> DataFr
     spark = batch.sparkSession
     try:
         seen = spark.read.parquet(seen_root).filter(F.col("batch_id") < batch_id).select(*keys)
-    except Exception:
-        return batch
+    except AnalysisException as error:
+        if is_missing_path(error):
+            return batch
+        raise
     return batch.join(seen, null_safe_match(batch, seen, keys), "left_anti")
 
 
