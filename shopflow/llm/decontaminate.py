@@ -129,13 +129,13 @@ class Items:
                     yield Match(chunk.first + int(row), item, similarity, start, end)
 
 
-def _item_groups(benchmark: DataFrame) -> Iterator[tuple[list, Items]]:
+def _item_groups(benchmark: DataFrame) -> Iterator[tuple[pa.Array, Items]]:
     """The items in groups that fit in memory, however many there are."""
     items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text").distinct()
     groups = -(-items.count() // ITEMS_AT_ONCE)
     for group in range(groups):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).orderBy("item_id", "text").collect()
-        yield [row.item_id for row in rows], Items([row.text for row in rows])
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).orderBy("item_id", "text").toArrow()
+        yield rows.column("item_id").combine_chunks(), Items(rows.column("text").to_pylist())
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -148,12 +148,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     schema = f"doc_id {ids[0]}, item_id {ids[1]}, similarity double, start_word int, end_word int"
     result = docs.sparkSession.createDataFrame([], schema)
     for item_ids, items in _item_groups(benchmark):
-        def run(batches: Iterator[pa.RecordBatch], item_ids: list = item_ids, items: Items = items) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], item_ids: pa.Array = item_ids, items: Items = items) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 found = list(items.matches(batch.column(1)))
                 if found:
                     yield pa.record_batch([
-                        batch.column(0).take(pa.array([m.row for m in found])), pa.array([item_ids[m.item] for m in found]),
+                        batch.column(0).take(pa.array([m.row for m in found])), item_ids.take(pa.array([m.item for m in found])),
                         pa.array([m.similarity for m in found]), pa.array([m.start for m in found], pa.int32()),
                         pa.array([m.end for m in found], pa.int32())], ["doc_id", "item_id", "similarity", "start_word", "end_word"])
 

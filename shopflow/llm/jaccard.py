@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.components import connected
+from shopflow.llm.membership import Members
 from shopflow.llm.words import mix, shingle_hashes, words
 from shopflow.plans.workspace import shared_root
 
@@ -190,30 +191,32 @@ def _candidate_edges(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return sent.select(F.col("node").alias("a"), least.alias("b")).where("a <> b").distinct()
 
 
-def _node_sets(docs: DataFrame, size: int) -> DataFrame:
-    """``node, shingles``: each set as sorted 32-bit hashes."""
+def _node_sets(docs: DataFrame, size: int, wanted: Members) -> DataFrame:
+    """``node, shingles``: each set that may be wanted, as sorted 32-bit hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s for s in text_sets(batch.column(0), size) if len(s)]
-            content = [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in sets]
-            yield pa.record_batch([pa.array([set_node(s) for s in sets], pa.int64()), pa.array(content, pa.binary())], ["node", "shingles"])
+            found = [(set_node(s), s) for s in text_sets(batch.column(0), size) if len(s)]
+            nodes = np.array([node for node, _ in found], np.int64)
+            keep = wanted.may_hold(nodes)
+            content = [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for (_, s), k in zip(found, keep, strict=True) if k]
+            yield pa.record_batch([pa.array(nodes[keep]), pa.array(content, pa.binary())], ["node", "shingles"])
 
     return docs.select("text").mapInArrow(run, "node long, shingles binary")
 
 
-def _links(docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _links(docs: DataFrame, size: int, percent: int, block_nodes: int) -> DataFrame:
     """``node, root`` for nodes that are linked with others."""
     clusters = connected(_candidate_edges(docs, size, percent)).withColumnRenamed("root", "cluster")
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("nodes"))
     total, largest = sizes.agg(F.sum("nodes"), F.max("nodes")).first()
-    bins = max(1, (total or 0) // (BLOCK_NODES // 4))
-    parts = F.ceil(F.col("nodes") / BLOCK_NODES).cast("long")
+    bins = 1 + (total or 0) * 4 // block_nodes
+    parts = F.ceil(F.col("nodes") / block_nodes).cast("long")
     # Small clusters share a block. A large one is cut into parts, each with the cluster's first node.
     part = F.when(F.col("node") == F.col("cluster"), F.sequence(F.lit(0), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("node"), parts)))
-    sets = _node_sets(docs, size).join(clusters.join(sizes, "cluster"), "node").dropDuplicates(["node"])
+    sets = _node_sets(docs, size, Members(clusters, "node")).join(clusters.join(sizes, "cluster"), "node").dropDuplicates(["node"])
     placed = sets.withColumn("part", F.explode(part)).withColumn(
         "block", F.when(parts == 1, F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(F.xxhash64("cluster", "part")))
-    if (largest or 0) <= BLOCK_NODES:
+    if (largest or 0) <= block_nodes:
         linked_nodes = _connect_blocks(placed.withColumn("label", F.col("node")), percent)
         return linked_nodes.select("node", F.col("joined").alias("root"))
 
@@ -231,18 +234,18 @@ def _links(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return connected(edges)
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, block_nodes: int = BLOCK_NODES) -> DataFrame:
     """Groups of documents whose word shingles are alike, one row for each row of ``docs``.
 
     Shingles are runs of ``size`` words, A-Z lower-cased; a shorter text is one shingle. Returns
     ``doc_id, n_shingles, component_id`` (the smallest id that links lead to) and ``group``, a number
     that the members share. Null and empty texts have no group and are their own component. Repeated
     rows and ids are linked like other equal texts; rows without id take part, but name no component
-    unless all its rows lack one, where it is null.
+    unless all its rows lack one, where it is null. No task compares more than about ``block_nodes`` sets.
     """
     shared_root(docs.sparkSession)
     nodes = _with_nodes(docs, size).checkpoint()
-    links = _links(docs, size, percent)
+    links = _links(docs, size, percent, block_nodes)
     grouped = nodes.join(links, "node", "left").withColumn("group", F.coalesce("root", "node"))
     grouped = grouped.select("doc_id", "n_shingles", "group").checkpoint()
     smallest = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("smallest"))
@@ -258,10 +261,10 @@ def one_per_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     """
     key = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
     groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), size, percent).where("group IS NOT NULL")
-    firsts = groups.where("doc_id = component_id").groupBy("doc_id").count().checkpoint()
-    empty = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]")), F.lit(0)) == 0
-    keyed = docs.withColumn("__key", key)
-    kept = keyed.join(firsts.select(F.col("doc_id").alias("__key")), "__key", "left_semi")
-    if not firsts.where("count > 1").isEmpty():
-        kept = kept.dropDuplicates(["__key"])
-    return kept.select(*docs.columns).union(docs.where(empty))
+    rows = groups.groupBy(F.col("doc_id").alias("__key")).agg(F.first(F.expr("doc_id = component_id")).alias("stays"), F.count("*").alias("rows"))
+    # Most rows stay and are no repeats, so only the others and a few false hits go through the join.
+    changed = rows.where("NOT stays OR rows > 1").withColumn("hash", F.xxhash64("__key")).checkpoint()
+    has_words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]")), F.lit(0)) > 0
+    keyed = docs.withColumn("__key", key).withColumn("__maybe", has_words & Members(changed, "hash").column(F.xxhash64("__key")))
+    suspects = keyed.where("__maybe").join(changed.where("NOT stays").select("__key"), "__key", "left_anti").dropDuplicates(["__key"])
+    return keyed.where("NOT __maybe").select(*docs.columns).union(suspects.select(*docs.columns))

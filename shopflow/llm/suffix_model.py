@@ -159,7 +159,7 @@ def _grow(tree: SuffixTree, texts: DataFrame, names: np.ndarray, totals: np.ndar
     shorter = np.column_stack([names[state, 1:], tree.common[word]])
     before = tree.chances(shorter.ravel(), np.tile(np.arange(depth), len(shorter)))[0][depth - 1 :: depth]
     gain = np.bincount(state, counts * np.log(chance / before + passed_on[state]), len(states))
-    gain += (totals - np.bincount(state, counts, len(states))) * np.log(np.maximum(passed_on, 1e-12))
+    gain = gain + (totals - np.bincount(state, counts, len(states))) * np.log(np.maximum(passed_on, 1e-12))
     kept = gain >= LEAST_GAIN * totals
     place = np.cumsum(kept) - 1
     stays = kept[state]
