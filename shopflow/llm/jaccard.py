@@ -223,13 +223,14 @@ def _links(docs: DataFrame, size: int, percent: int, block_nodes: int) -> DataFr
     placed = placed.checkpoint()
     first = _connect_blocks(placed.withColumn("label", F.col("node")), percent)
     roots = connected(first.select(F.col("node").alias("a"), F.col("joined").alias("b"))).checkpoint()
-    placed = placed.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root")
+    # Labels are worked out without the sets, which follow once for the blocks that need another look.
+    split = placed.where(parts > 1).drop("shingles").join(roots, "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root")
     # What the first node's component lacks may still be linked with any part of the cluster.
-    split = placed.where(parts > 1)
     main = split.where("node = cluster").select("cluster", F.col("label").alias("main")).distinct()
     loose = split.join(main, "cluster").where("label <> main").drop("main")
     everywhere = loose.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).withColumn("block", F.xxhash64("cluster", "part"))
-    second = _connect_blocks(split.join(loose.select("cluster").distinct(), "cluster", "left_semi").unionByName(everywhere), percent)
+    again = split.join(loose.select("cluster").distinct(), "cluster", "left_semi").unionByName(everywhere).select("block", "node", "label").distinct()
+    second = _connect_blocks(again.join(placed.select("node", "shingles").dropDuplicates(["node"]), "node"), percent)
     edges = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(second.select("label", "joined"))
     return connected(edges)
 
