@@ -6,7 +6,8 @@ No link between different texts is lost:
 1. Texts with equal sets become one node.
 2. Hashed shingles fall into groups. Linked sets differ in few shingles, so with more groups than
    that, some groups hold the same shingles in both. Each node is sent to the hashes of its fullest
-   groups; nodes that meet there form candidate clusters.
+   groups; nodes that meet there form candidate clusters. Common passages can chain unrelated texts
+   into large clusters; their nodes meet again by their rarest groups, which takes these apart.
 3. In each cluster, the shingle counts by group make a node a point. An R-tree over the points bounds
    the overlap of two sets by the summed minima of their counts, and the sets of surviving pairs are
    compared. Nodes already known to be linked indirectly need no comparison, so a group of n copies
@@ -15,7 +16,8 @@ No link between different texts is lost:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,7 +33,9 @@ from shopflow.plans.workspace import shared_root
 BLOCK_NODES = 4096
 DIMENSIONS = 32
 FANOUT = 32
-BAND_GROWTH = 1.5
+# Largest set size of each size band; the number of bands is a power of two.
+TOPS = [4 * 3**k // 2**k for k in range(64)]
+POINTS_A_BATCH = 1 << 18
 NONE = np.zeros(0, np.uint64)
 
 
@@ -51,39 +55,44 @@ def set_node(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
-def band(n: int) -> tuple[int, int]:
-    """Number and largest size of the size band that holds sets of n shingles."""
-    number, top = 0, 4
-    while top < n:
-        number, top = number + 1, int(top * BAND_GROWTH)
-    return number, top
+def differing(top: int, percent: int) -> int:
+    """In how many shingles two linked sets of at most ``top`` shingles can differ."""
+    return 2 * top * (100 - percent) // (100 + percent)
 
 
-def meeting_points(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes that any two different sets with the given similarity have in common.
+def left_out(top: int, percent: int) -> int:
+    """How many groups a set of the size band up to ``top`` may leave out, half as many as can differ."""
+    return (differing(top, percent) + 1) // 2
 
-    Linked sets of at most ``top`` shingles differ in at most ``most`` of them. With ``most + 1 +
-    spare`` groups, at least ``spare + 1`` groups are the same in both, and the fullest of these is
-    never among the ``spare`` groups that a set leaves out. A set also goes to the next band if a
-    larger partner could be there.
+
+def shingle_groups(shingles: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Size band, group sizes and group hashes of a set, for its own band and those where a larger partner could be.
+
+    The low bits of a hash hold the band. Linked sets differ in at most ``differing`` shingles and
+    so in at most as many groups; at least ``left_out + 1`` groups are the same in both. If each set
+    leaves out its ``left_out`` last groups, in any order that depends on the groups alone, the first
+    of the common ones stays in both.
     """
-    found = []
-    number, top = band(len(shingles))
-    tops = [(number, top)]
-    if len(shingles) * 100 // percent > top:
-        tops.append((number + 1, int(top * BAND_GROWTH)))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles + np.uint64(1)))])
-    for number, top in tops:
-        most = 2 * top * (100 - percent) // (100 + percent)
-        if not most:
-            continue
-        spare = (most + 1) // 2
-        groups = most + 1 + spare
-        group = ((shingles >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)
-        cuts = np.searchsorted(group, np.arange(groups + 1, dtype=np.uint64))
-        hashes = mix(sums[cuts[1:]] - sums[cuts[:-1]] + np.arange(groups, dtype=np.uint64) + np.uint64(number << 32))
-        found.append(hashes[np.lexsort((hashes, np.diff(cuts)))[spare:]])
-    return np.concatenate(found) if found else NONE
+    for number in range(bisect_left(TOPS, len(shingles)), bisect_left(TOPS, len(shingles) * 100 // percent) + 1):
+        most = differing(TOPS[number], percent)
+        if most:
+            groups = most + 1 + left_out(TOPS[number], percent)
+            group = ((shingles >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)
+            cuts = np.searchsorted(group, np.arange(groups + 1, dtype=np.uint64))
+            hashes = mix(sums[cuts[1:]] - sums[cuts[:-1]] + np.arange(groups, dtype=np.uint64) + np.uint64(number << 32))
+            yield number, np.diff(cuts), hashes & ~np.uint64(len(TOPS) - 1) | np.uint64(number)
+
+
+def fullest_groups(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Group hashes of which any two different sets with the given similarity have one in common."""
+    return np.concatenate([NONE, *(hashes[np.lexsort((hashes, sizes))[left_out(TOPS[number], percent):]]
+                                   for number, sizes, hashes in shingle_groups(shingles, percent))])
+
+
+def all_groups(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """All group hashes of a set."""
+    return np.concatenate([NONE, *(hashes for _, _, hashes in shingle_groups(shingles, percent))])
 
 
 class CountTree:
@@ -174,23 +183,61 @@ def _with_nodes(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def _candidate_edges(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs (a, b) that connect all nodes with a meeting point in common."""
+def _sent_groups(docs: DataFrame, size: int, groups: Callable[[np.ndarray], np.ndarray], wanted: Members | None = None) -> DataFrame:
+    """``point, node``: the group hashes that each set, or each that may be wanted, is sent to."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, points, waiting = [], [], 0
         for batch in batches:
-            nodes, points = [], []
             for shingles in text_sets(batch.column(0), size):
-                if len(shingles):
-                    points.append(meeting_points(shingles, percent))
-                    nodes.append(np.full(len(points[-1]), set_node(shingles), np.int64))
-            if nodes:
-                yield pa.record_batch([pa.array(np.concatenate(points).view(np.int64)), pa.array(np.concatenate(nodes))], ["point", "node"])
-
-    sent = docs.select("text").mapInArrow(run, "point long, node long")
+                node = np.array([set_node(shingles)], np.int64) if len(shingles) else NONE
+                if len(node) and (wanted is None or wanted.may_hold(node)[0]):
+                    points.append(groups(shingles))
+                    nodes.append(np.repeat(node, len(points[-1])))
+                    waiting += len(points[-1])
+                if waiting > POINTS_A_BATCH:
+                    yield pa.record_batch([pa.array(np.concatenate(points).view(np.int64)), pa.array(np.concatenate(nodes))], ["point", "node"])
+                    nodes, points, waiting = [], [], 0
+        if waiting:
+            yield pa.record_batch([pa.array(np.concatenate(points).view(np.int64)), pa.array(np.concatenate(nodes))], ["point", "node"])
+
+    return docs.select("text").mapInArrow(run, "point long, node long")
+
+
+def _meetings(sent: DataFrame) -> DataFrame:
+    """Pairs (a, b) that connect all nodes with a point in common."""
     least = F.min("node").over(Window.partitionBy("point"))
     return sent.select(F.col("node").alias("a"), least.alias("b")).where("a <> b").distinct()
 
 
+def _candidate_edges(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) that connect all nodes that may be linked, found by the fullest groups."""
+    return _meetings(_sent_groups(docs, size, lambda shingles: fullest_groups(shingles, percent)))
+
+
+def _rare_edges(docs: DataFrame, size: int, percent: int, wanted: Members) -> DataFrame:
+    """The same for the nodes that may be wanted, found by the rarest groups.
+
+    Texts that only share a common passage have some groups in common, but fewer than they may leave
+    out. This takes more rows for each node than the fullest groups, and leaves far fewer pairs.
+    """
+    # One shuffle by point serves the removal of copies and the window.
+    sent = _sent_groups(docs, size, lambda shingles: all_groups(shingles, percent), wanted).repartition("point").distinct()
+    shared = sent.withColumn("nodes", F.count("*").over(Window.partitionBy("point"))).where("nodes > 1")
+    band = F.col("point").bitwiseAND(len(TOPS) - 1)
+    commonest = Window.partitionBy("node", "band").orderBy(F.desc("nodes"), "point")
+    spare = F.element_at(F.array(*(F.lit(left_out(top, percent)) for top in TOPS)), (F.col("band") + 1).cast("int"))
+    kept = shared.withColumn("band", band).withColumn("place", F.row_number().over(commonest)).where(F.col("place") > spare)
+    return _meetings(kept.select("point", "node"))
+
+
+def _clusters(edges: DataFrame) -> tuple[DataFrame, int, int]:
+    """``node, cluster, nodes`` (the cluster's size), the number of rows and the largest size."""
+    clusters = connected(edges).withColumnRenamed("root", "cluster")
+    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("nodes"))
+    total, largest = sizes.agg(F.sum("nodes"), F.max("nodes")).first()
+    return clusters.join(sizes, "cluster"), total or 0, largest or 0
+
+
 def _node_sets(docs: DataFrame, size: int, wanted: Members) -> DataFrame:
     """``node, shingles``: each set that may be wanted, as sorted 32-bit hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,17 +253,19 @@ def _node_sets(docs: DataFrame, size: int, wanted: Members) -> DataFrame:
 
 def _links(docs: DataFrame, size: int, percent: int, block_nodes: int) -> DataFrame:
     """``node, root`` for nodes that are linked with others."""
-    clusters = connected(_candidate_edges(docs, size, percent)).withColumnRenamed("root", "cluster")
-    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("nodes"))
-    total, largest = sizes.agg(F.sum("nodes"), F.max("nodes")).first()
-    bins = 1 + (total or 0) * 4 // block_nodes
+    clusters, total, largest = _clusters(_candidate_edges(docs, size, percent))
+    if largest > block_nodes:
+        crowded = Members(clusters.where(F.col("nodes") > block_nodes), "node")
+        others = clusters.where(F.col("nodes") <= block_nodes).select(F.col("node").alias("a"), F.col("cluster").alias("b"))
+        clusters, total, largest = _clusters(others.union(_rare_edges(docs, size, percent, crowded)))
+    bins = 1 + total * 4 // block_nodes
     parts = F.ceil(F.col("nodes") / block_nodes).cast("long")
     # Small clusters share a block. A large one is cut into parts, each with the cluster's first node.
     part = F.when(F.col("node") == F.col("cluster"), F.sequence(F.lit(0), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("node"), parts)))
-    sets = _node_sets(docs, size, Members(clusters, "node")).join(clusters.join(sizes, "cluster"), "node").dropDuplicates(["node"])
+    sets = _node_sets(docs, size, Members(clusters, "node")).join(clusters, "node").dropDuplicates(["node"])
     placed = sets.withColumn("part", F.explode(part)).withColumn(
         "block", F.when(parts == 1, F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(F.xxhash64("cluster", "part")))
-    if (largest or 0) <= block_nodes:
+    if largest <= block_nodes:
         linked_nodes = _connect_blocks(placed.withColumn("label", F.col("node")), percent)
         return linked_nodes.select("node", F.col("joined").alias("root"))
 
