@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.plans.workspace import shared_root
@@ -10,8 +10,14 @@ from shopflow.plans.workspace import shared_root
 
 def _to_smallest(pairs: DataFrame) -> DataFrame:
     """Add to each (a, b) the smallest value that a is paired with, or a itself if that is smaller."""
-    smallest = pairs.groupBy("a").agg(F.min("b").alias("least"))
-    return pairs.join(smallest.select("a", F.least("a", "least").alias("least")), "a")
+    return pairs.withColumn("least", F.least("a", F.min("b").over(Window.partitionBy("a"))))
+
+
+def _points_to_roots(edges: DataFrame) -> bool:
+    """Whether each node is either an ``a`` with a single edge or only ever a ``b``."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("below")).union(edges.select("b", F.lit(0)))
+    nodes = ends.groupBy("node").agg(F.sum("below").alias("below"), F.count("*").alias("edges"))
+    return not nodes.where("below > 0 AND edges > 1").count()
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -21,16 +27,10 @@ def connected(edges: DataFrame) -> DataFrame:
     its root. Steps end in a checkpoint, so a lost executor costs one step.
     """
     shared_root(edges.sparkSession)
-    state = None
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    while True:
-        print_now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if print_now == state or not print_now[0]:
-            break
-        state = print_now
+    while not _points_to_roots(edges):
         both_ways = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _to_smallest(both_ways).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        small = _to_smallest(large)
-        edges = small.select("a", F.col("least").alias("b")).union(
-            small.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))).distinct().checkpoint()
+        large = _to_smallest(both_ways).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        ends = F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))
+        edges = _to_smallest(large).select(F.inline(ends)).where("a <> b").distinct().checkpoint()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
