@@ -1,80 +1,37 @@
 """A probabilistic suffix tree over words: how likely a text is, given the corpus.
 
 The root knows every word of the corpus by its count. A deeper state stands for the last one or more words
-and changes the chances of the words that often follow them; the rest of its probability is dealt out like
-in the state for one word less. A state is kept if it predicts its own followers better than that state by
-at least ``LEAST_GAIN`` nats each. Texts are scored in the deepest state that their last words reach.
+and changes the chances of the words that followed them more than once; the rest of its probability is dealt
+out like in the state for one word less. Texts are scored in the deepest state that their last words reach.
 
-States and their followers must make up a given share of all words, which bounds the tree (at most one
-over the share of each) while the counts cover the whole corpus. Rarer words are too many to send to every
-task: their root counts are joined to the texts that hold them.
+The tree grows with the corpus, so it is a table: each run of words has the logarithm by which it changes a
+text's probability, and a text's score is the sum over its runs. The most frequent runs are sent to every
+task; the others are joined to the texts that hold them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shopflow.llm.words import Words, shingle_hashes, words
+from shopflow.llm.membership import Members
+from shopflow.llm.words import Words, mix, words
 from shopflow.plans.workspace import shared_root
 
 END = np.uint64(0x5EED0E5D)
-DEPTH = 2
-COMMON_SHARE = 5e-7
-FOLLOWER_SHARE = 1e-5
-STATE_SHARE = 2e-4
-PAIR_SHARE = 1e-6
+DEPTH = 4
+LEAST_COUNT = 2
 DISCOUNT = 0.75
-LEAST_GAIN = 0.01
-MERGE_WORDS = 1 << 21
-
-
-@dataclass
-class Level:
-    """States of one depth: hashes of their words, the share passed on to shallower states, and followers.
-
-    A follower's key is the position of its state and, in the lower half, of the word.
-    """
-
-    states: np.ndarray
-    passed_on: np.ndarray
-    followers: np.ndarray
-    chances: np.ndarray
-
-
-@dataclass
-class SuffixTree:
-    """``common`` words by hash with their ``counts``; ``total`` and ``distinct`` cover all words."""
-
-    common: np.ndarray
-    counts: np.ndarray
-    total: int
-    distinct: int
-    levels: list[Level] = field(default_factory=list)
-
-    @property
-    def whole(self) -> int:
-        return self.total + self.distinct + 1
-
-    def chances(self, tokens: np.ndarray, age: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Chance of each token after those before it, and whether it is common.
-
-        For other words it is the factor by which the root's chance has to be multiplied.
-        """
-        at, common = find(self.common, tokens)
-        chance = np.where(common, (self.counts[at] + 1) / self.whole if len(self.counts) else 1.0, 1.0)
-        for depth, level in enumerate(self.levels, 1):
-            state, known = states_before(level.states, tokens, age, depth)
-            chance[known] *= level.passed_on[state[known]]
-            both = np.flatnonzero(known & common)
-            edge, follows = find(level.followers, state[both] << 32 | at[both])
-            chance[both[follows]] += level.chances[edge[follows]]
-        return chance, common
+COMMON_RUNS = 1 << 21
+MERGE_WORDS = 1 << 22
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,17 +42,9 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, keys[at] == wanted
 
 
-def state_hashes(names: np.ndarray) -> np.ndarray:
-    """Hash of the words in each row."""
-    return np.array([shingle_hashes(row, len(row))[0] for row in names], np.uint64)
-
-
-def states_before(states: np.ndarray, tokens: np.ndarray, age: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """State of the ``depth`` tokens before each token, and whether there is one."""
-    at, known = np.zeros(len(tokens), np.int64), np.zeros(len(tokens), bool)
-    if len(tokens) > depth:
-        at[depth:], known[depth:] = find(states, shingle_hashes(tokens, depth)[:-1])
-    return at, known & (age >= depth)
+def joined(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Key of each run of words, from the keys of the runs without its last and without its first word."""
+    return mix(first * _STEP + last)
 
 
 def with_ends(chunk: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,90 +54,96 @@ def with_ends(chunk: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, starts, np.arange(len(tokens)) - np.repeat(starts, np.diff(np.append(starts, len(tokens))))
 
 
-def _count(texts: DataFrame, keys_of) -> DataFrame:
-    """``key, count`` of what ``keys_of(tokens, age)`` gives for all texts, summed up in each task first."""
+def _count_words(texts: DataFrame) -> DataFrame:
+    """``key, count`` of every word, summed up in each task first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, weight = [], 0
+        for tokens in _gathered(with_ends(chunk)[0] for batch in batches for chunk in words(batch.column(0), lower=True)):
+            keys, counts = np.unique(tokens, return_counts=True)
+            yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "count"])
 
-        def merged() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate(held), return_counts=True)
-            return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "count"])
+    return texts.mapInArrow(run, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
 
-        for batch in batches:
-            for chunk in words(batch.column(0), lower=True):
-                tokens, _, age = with_ends(chunk)
-                held.append(keys_of(tokens, age))
-                weight += len(held[-1])
-                if weight > MERGE_WORDS:
-                    yield merged()
-                    held, weight = [], 0
-        if held:
-            yield merged()
 
-    return texts.mapInArrow(run, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+def _gathered(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same values in arrays of about ``MERGE_WORDS``, along the last axis."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += part.shape[-1]
+        if size > MERGE_WORDS:
+            yield np.concatenate(held, axis=-1)
+            held, size = [], 0
+    if held:
+        yield np.concatenate(held, axis=-1)
+
+
+def _count_runs(texts: DataFrame, size: int, repeated: Members) -> DataFrame:
+    """``state, tail, count`` of the runs of ``size`` words that repeat: keys without the last and the first word."""
+    def pairs(chunk: Words) -> np.ndarray:
+        keys, _, age = with_ends(chunk)
+        for _ in range(size - 2):
+            keys = joined(keys[:-1], keys[1:])
+        # A run repeats only if both of its shorter runs do.
+        may = repeated.may_hold(keys)
+        kept = may[:-1] & may[1:] & (age[size - 1 :] >= size - 1)
+        return np.stack([keys[:-1][kept], keys[1:][kept]])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for both in _gathered(pairs(chunk) for batch in batches for chunk in words(batch.column(0), lower=True)):
+            _, first, counts = np.unique(joined(*both), return_index=True, return_counts=True)
+            state, tail = both[:, first].view(np.int64)
+            yield pa.record_batch([pa.array(state), pa.array(tail), pa.array(counts)], ["state", "tail", "count"])
+
+    counted = texts.mapInArrow(run, "state long, tail long, count long").groupBy("state", "tail").agg(F.sum("count").alias("count"))
+    return counted.where(F.col("count") >= LEAST_COUNT)
 
 
-def _collected(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Keys in order, and their counts."""
-    table = rows.toArrow()
-    keys, counts = (table.column(name).to_numpy() for name in ("key", "count"))
-    order = np.argsort(keys)
-    return keys[order], counts[order]
+@F.pandas_udf(T.LongType())
+def _joined_key(state: pd.Series, tail: pd.Series) -> pd.Series:
+    return pd.Series(joined(state.to_numpy().view(np.uint64), tail.to_numpy().view(np.uint64)).view(np.int64))
 
 
-def _grow(tree: SuffixTree, texts: DataFrame, names: np.ndarray, totals: np.ndarray) -> tuple[Level, np.ndarray, np.ndarray]:
-    """The next level of a tree from candidate states, and the pairs of state and follower with their counts.
+def fit_suffix_tree(texts: DataFrame, depth: int = DEPTH) -> tuple[DataFrame, int, int]:
+    """Learn from all rows of ``text``, with states of up to ``depth`` words.
 
-    ``names`` has the words of a state in each row, sorted by the hash of the row.
+    Returns the tree, the number of words and that of different ones. The tree has ``key, count, single, value``:
+    what a run adds to the log10 probability of a text, and for single words also what it adds without states.
+    A run can have two rows, one as a follower and one as a state.
     """
-    depth = names.shape[1]
-    states = state_hashes(names)
-    followers = tree.counts >= FOLLOWER_SHARE * tree.total
-
-    def pairs(tokens: np.ndarray, age: np.ndarray) -> np.ndarray:
-        state, known = states_before(states, tokens, age, depth)
-        at, common = find(tree.common, tokens)
-        both = known & common
-        both[both] = followers[at[both]]
-        return state[both] << 32 | at[both]
-
-    keys, counts = _collected(_count(texts, pairs).where(F.col("count") >= max(2, PAIR_SHARE * tree.total)))
-    state, word = keys >> 32, keys & 0xFFFFFFFF
-    chance = (counts - DISCOUNT) / totals[state]
-    passed_on = 1 - np.bincount(state, chance, len(states))
-    shorter = np.column_stack([names[state, 1:], tree.common[word]])
-    before = tree.chances(shorter.ravel(), np.tile(np.arange(depth), len(shorter)))[0][depth - 1 :: depth]
-    gain = np.bincount(state, counts * np.log(chance / before + passed_on[state]), len(states))
-    gain = gain + (totals - np.bincount(state, counts, len(states))) * np.log(np.maximum(passed_on, 1e-12))
-    kept = gain >= LEAST_GAIN * totals
-    place = np.cumsum(kept) - 1
-    stays = kept[state]
-    level = Level(states[kept], passed_on[kept], place[state[stays]] << 32 | word[stays], chance[stays])
-    return level, keys, counts
-
-
-def fit_suffix_tree(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
-    """Learn from all rows of ``text``; also returns the count of every word as ``key, count``."""
-    counted = _count(texts, lambda tokens, age: tokens).checkpoint()
+    counted = _count_words(texts).checkpoint()
     total, distinct = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    keys, counts = _collected(counted.where(F.col("count") >= COMMON_SHARE * total))
-    order = np.argsort(keys.view(np.uint64))
-    tree = SuffixTree(keys.view(np.uint64)[order], counts[order], total, distinct)
-    likely = np.flatnonzero((tree.counts >= max(2, STATE_SHARE * total)) & (tree.common != END))
-    words_of = tree.common[likely][:, None]
-    totals = tree.counts[likely]
-    for _ in range(DEPTH):
-        order = np.argsort(state_hashes(words_of))
-        words_of, totals = words_of[order], totals[order]
-        level, pairs, counts = _grow(tree, texts, words_of, totals)
-        tree.levels.append(level)
-        often = (counts >= max(2, STATE_SHARE * total)) & (tree.common[pairs & 0xFFFFFFFF] != END)
-        words_of = np.column_stack([words_of[pairs[often] >> 32], tree.common[pairs[often] & 0xFFFFFFFF]])
-        totals = counts[often]
-    return tree, counted
-
-
-def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
+    single = F.log10(F.col("count") + 1)
+    parts = [counted.select("key", "count", single.alias("single"), single.alias("value"))]
+    runs = counted.where(F.col("count") >= LEAST_COUNT).withColumn("chance", (F.col("count") + 1) / (total + distinct + 1))
+    for size in range(2, depth + 2):
+        pairs = _count_runs(texts, size, Members(runs, "key")).checkpoint()
+        given = pairs.groupBy(F.col("state").alias("key")).agg(F.sum(F.col("count") - DISCOUNT).alias("given"))
+        states = runs.join(given, "key").select(
+            F.col("key").alias("state"), F.col("count").alias("total"), (1 - F.col("given") / F.col("count")).alias("passed_on")).checkpoint()
+        shorter = runs.select(F.col("key").alias("tail"), F.col("chance").alias("before"))
+        passed = F.col("passed_on") * F.col("before")
+        runs = pairs.join(states, "state").join(shorter, "tail").select(
+            _joined_key("state", "tail").alias("key"), "count", ((F.col("count") - DISCOUNT) / F.col("total") + passed).alias("chance"), passed.alias("passed")).checkpoint()
+        none = F.lit(None).cast("double").alias("single")
+        parts.append(states.select(F.col("state").alias("key"), F.col("total").alias("count"), none, F.log10("passed_on").alias("value")))
+        parts.append(runs.select("key", "count", none, F.log10(F.col("chance") / F.col("passed")).alias("value")))
+    return reduce(DataFrame.unionByName, parts), total, distinct
+
+
+def _least_common(tree: DataFrame) -> int:
+    """The count from which on at most ``COMMON_RUNS`` rows of a tree are left."""
+    held = F.least("count", F.lit(1 << 16)).alias("count")
+    sizes = sorted(tree.groupBy(held).agg(F.count("*").alias("rows")).collect(), reverse=True)
+    left, least = COMMON_RUNS, (1 << 16) + 1
+    for row in sizes:
+        left -= row.rows
+        if left < 0:
+            break
+        least = row["count"]
+    return least
+
+
+def score_texts(docs: DataFrame, trains: Column, depth: int = DEPTH) -> DataFrame:
     """Log10 probability of every text, by single words (``base_score``) and by the suffix tree (``score``).
 
     Learns from the texts on which ``trains`` holds. Tokens are words, A-Z lower-cased, then one end. Returns
@@ -197,29 +152,45 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
     is equally unlikely.
     """
     shared_root(docs.sparkSession)
-    tree, counted = fit_suffix_tree(docs.where(trains).select("text"))
-    unseen = -float(np.log10(tree.whole))
+    tree, total, distinct = fit_suffix_tree(docs.where(trains).select("text"), depth)
+    unseen = -float(np.log10(total + distinct + 1))
+    least = _least_common(tree)
+    held = tree.where(F.col("count") >= least).select("key", "single", "value").toArrow()
+    common, at = np.unique(held.column("key").to_numpy().view(np.uint64), return_inverse=True)
+    singles = held.column("single").to_numpy()
+    base_of = np.bincount(at, np.nan_to_num(singles), len(common))
+    value_of = np.bincount(at, held.column("value").to_numpy(), len(common))
+    others = tree.where(F.col("count") < least)
+    members = Members(tree, "key")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, known, base, score, rare = [], [], [], [], []
+            made, rare = [], []
             for chunk in words(batch.column("text"), lower=True):
-                tokens, starts, age = with_ends(chunk)
-                chance, common = tree.chances(tokens, age)
-                at, _ = find(tree.common, tokens)
-                single = np.where(common, np.log10(tree.counts[at] + 1) if len(tree.counts) else 0.0, 0.0) + unseen
-                sizes.append(np.diff(np.append(starts, len(tokens))))
-                known.append(np.add.reduceat(common.astype(np.int64), starts))
-                base.append(np.add.reduceat(single, starts))
-                score.append(np.add.reduceat(np.log10(chance) + np.where(common, 0.0, unseen), starts))
-                others = tokens[~common].view(np.int64)
-                ends = np.cumsum(sizes[-1] - known[-1])
-                rare += np.split(others, ends[:-1])
-            made = [np.concatenate(x) if x else [] for x in (sizes, known, base, score)]
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in rare])]).astype(np.int32)
+                keys, starts, age = with_ends(chunk)
+                texts = len(starts)
+                text = np.repeat(np.arange(texts), np.diff(np.append(starts, len(keys))))
+                sizes = np.bincount(text, minlength=texts)
+                known, base, score, rest = np.zeros(texts, np.int64), sizes * unseen, sizes * unseen, []
+                for size in range(1, depth + 2):
+                    if size > 1:
+                        keys = joined(keys[:-1], keys[1:])
+                    may = np.flatnonzero(members.may_hold(keys) & (age[size - 1 :] >= size - 1))
+                    place, found = find(common, keys[may])
+                    owner = text[size - 1 :][may]
+                    score += np.bincount(owner[found], value_of[place[found]], texts)
+                    if size == 1:
+                        known += np.bincount(owner[found], minlength=texts)
+                        base += np.bincount(owner[found], base_of[place[found]], texts)
+                    rest.append((owner[~found], keys[may[~found]]))
+                owner, keys = (np.concatenate(x) for x in zip(*rest, strict=True))
+                made.append((sizes, known, base, score, np.bincount(owner, minlength=texts)))
+                rare.append(keys[np.argsort(owner, kind="stable")].view(np.int64))
+            *numbers, lengths = (np.concatenate(x) for x in zip(*made, strict=True)) if made else [[]] * 5
+            offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rare) if rare else [], pa.int64()))
             columns = [batch.column(name) for name in kept]
-            yield pa.record_batch([*columns, *(pa.array(m, t) for m, t in zip(made, types, strict=True)), lists], schema.names)
+            yield pa.record_batch([*columns, *(pa.array(m, t) for m, t in zip(numbers, types, strict=True)), lists], schema.names)
 
     kept = [c for c in docs.columns if c != "text"]
     types = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
@@ -227,9 +198,8 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
     schema = docs.select(*kept, whole.alias("n_tokens"), whole.alias("common"), real.alias("base"), real.alias("tree"), F.array(whole).alias("rare")).schema
     # Rows are numbered once and stored, as ids may be missing or repeat.
     scored = docs.select(*kept, "text").mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    joined = scored.select("row", F.explode("rare").alias("key")).join(counted.hint("shuffle_hash"), "key")
-    rest = joined.groupBy("row").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("count") + 1)).alias("more"))
-    more = F.coalesce("more", F.lit(0.0))
-    return scored.join(rest, "row", "left").select(
-        *kept, "n_tokens", (F.col("common") + F.coalesce("found", F.lit(0))).alias("n_known"), F.lit(tree.total).cast("long").alias("train_tokens"),
-        (F.col("base") + more).alias("base_score"), (F.col("tree") + more).alias("score"))
+    joined_runs = scored.select("row", F.explode("rare").alias("key")).join(others.select("key", "single", "value").hint("shuffle_hash"), "key")
+    rest = joined_runs.groupBy("row").agg(F.count("single").alias("found"), F.sum("single").alias("more_base"), F.sum("value").alias("more"))
+    return scored.drop("rare").join(rest, "row", "left").select(
+        *kept, "n_tokens", (F.col("common") + F.coalesce("found", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"), (F.col("tree") + F.coalesce("more", F.lit(0.0))).alias("score"))
