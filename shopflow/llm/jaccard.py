@@ -277,8 +277,15 @@ def _links(docs: DataFrame, size: int, percent: int, block_nodes: int) -> DataFr
     # What the first node's component lacks may still be linked with any part of the cluster.
     main = split.where("node = cluster").select("cluster", F.col("label").alias("main")).distinct()
     loose = split.join(main, "cluster").where("label <> main").drop("main")
-    everywhere = loose.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).withColumn("block", F.xxhash64("cluster", "part"))
-    again = split.join(loose.select("cluster").distinct(), "cluster", "left_semi").unionByName(everywhere).select("block", "node", "label").distinct()
+    # These sets are cut into groups as well, and each group meets each part in a block of its own. With as many
+    # groups as parts, a group lies in the part of its number, so that each two parts need to meet only once.
+    groups = loose.groupBy("cluster").agg(F.least(F.ceil(F.count("*") / block_nodes), F.first(parts)).cast("long").alias("groups"))
+    group = F.pmod(F.xxhash64("node"), F.col("groups"))
+    met = split.join(groups, "cluster").withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)))
+    sent = loose.join(groups, "cluster").withColumn("group", group).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    even = F.col("groups") == parts
+    block = F.when(even, F.xxhash64("cluster", F.least("part", "group"), F.greatest("part", "group"))).otherwise(F.xxhash64("cluster", "part", "group"))
+    again = met.unionByName(sent.select(*met.columns)).where(~(even & (F.col("part") == F.col("group")))).select(block.alias("block"), "node", "label").distinct()
     second = _connect_blocks(again.join(placed.select("node", "shingles").dropDuplicates(["node"]), "node"), percent)
     edges = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(second.select("label", "joined"))
     return connected(edges)
@@ -291,7 +298,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, block_nod
     ``doc_id, n_shingles, component_id`` (the smallest id that links lead to) and ``group``, a number
     that the members share. Null and empty texts have no group and are their own component. Repeated
     rows and ids are linked like other equal texts; rows without id take part, but name no component
-    unless all its rows lack one, where it is null. No task compares more than about ``block_nodes`` sets.
+    unless all its rows lack one, where it is null. No task compares more than about twice ``block_nodes`` sets.
     """
     shared_root(docs.sparkSession)
     nodes = _with_nodes(docs, size).checkpoint()
