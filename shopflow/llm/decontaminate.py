@@ -2,9 +2,10 @@
 
 Documents are read through windows as long as an item. A window and an item get 64-bit SimHash
 fingerprints of their 5-word shingles; items whose fingerprint lies within ``RADIUS`` bits are found
-through eight one-byte blocks, one of which must then differ in at most two bits. The weighted Jaccard
-similarity of the shingles decides. A shingle counts less the more items hold it, so that phrases which
-many items share don't make a match. Windows without any item shingle have similarity 0 and are skipped.
+through eight one-byte blocks, one of which must then differ in at most two bits. The Jaccard similarity
+of the shingles decides, plain or weighted, whichever is larger. By weight, a shingle counts less the more
+items hold it, so an item is also found by what sets it apart when the phrases it shares with others are
+changed. Both kinds have fingerprints. Windows without any item shingle have similarity 0 and are skipped.
 """
 
 from __future__ import annotations
@@ -39,9 +40,12 @@ class Match(NamedTuple):
 
 
 class Items:
-    """Benchmark texts prepared for the search; texts without words match nothing."""
+    """Benchmark texts prepared for the search; texts without words match nothing.
 
-    def __init__(self, texts: list[str]):
+    ``shared`` has the shingles that several items of the whole benchmark hold, in order, and ``holders`` their number.
+    """
+
+    def __init__(self, texts: list[str], shared: np.ndarray, holders: np.ndarray):
         column, self.shingles, lengths = pa.array(texts, pa.string()), [], []
         for chunk in words(column, lower=True, letters_only=True):
             for a, b in zip(chunk.rows[:-1], chunk.rows[1:], strict=True):
@@ -49,8 +53,8 @@ class Items:
                 lengths.append(b - a)
         self.lengths = np.array(lengths, np.int64)
         distinct = [np.unique(s) for s in self.shingles]
-        self.known, holders = np.unique(np.concatenate([np.zeros(0, np.uint64), *distinct]), return_counts=True)
-        self.weights = 1.0 / holders
+        self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *distinct]))
+        self.shared, self.weights = shared, 1.0 / holders
         self.maybe = np.zeros(1 << FILTER_BITS, bool)
         self.maybe[self.known >> np.uint64(64 - FILTER_BITS)] = True
         self.lengths_of: dict[int, set[int]] = {}
@@ -65,26 +69,28 @@ class Items:
         return np.concatenate([[0], ends[:-1]]).astype(np.int64)[: len(ends)], ends
 
     def weigh(self, shingles: np.ndarray) -> np.ndarray:
-        """Weight of each shingle, 1 for those that no item holds."""
-        if not len(self.known):
+        """Weight of each shingle, 1 for those that at most one item holds."""
+        if not len(self.shared):
             return np.ones(len(shingles))
-        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
-        return np.where(self.known[at] == shingles, self.weights[at], 1.0)
+        at = np.minimum(np.searchsorted(self.shared, shingles), len(self.shared) - 1)
+        return np.where(self.shared[at] == shingles, self.weights[at], 1.0)
 
     def fingerprints(self, shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """SimHash of each range of shingles, as eight bytes."""
-        bits = np.unpackbits(mix(shingles).view(np.uint8).reshape(-1, 8), axis=1).astype(np.float64)
-        votes = np.zeros((len(shingles) + 1, 64))
-        np.cumsum((2 * bits - 1) * self.weigh(shingles)[:, None], axis=0, out=votes[1:])
-        return np.packbits(votes[ends] - votes[starts] > 1e-9, axis=1)
+        """Plain and weighted SimHash of each range of shingles, as eight bytes; one is enough if all weights are 1."""
+        bits = 2 * np.unpackbits(mix(shingles).view(np.uint8).reshape(-1, 8), axis=1).astype(np.float64) - 1
+        votes, prints = np.zeros((len(shingles) + 1, 64)), []
+        for weights in (np.ones(len(shingles)), self.weigh(shingles))[: 2 if len(self.shared) else 1]:
+            np.cumsum(bits * weights[:, None], axis=0, out=votes[1:])
+            prints.append(np.packbits(votes[ends] - votes[starts] > 1e-9, axis=1))
+        return np.stack(prints)
 
     def similarity(self, item: int, window: np.ndarray) -> float:
-        """Weighted Jaccard similarity of an item's shingles and a window's, repeats counted."""
+        """Jaccard similarity of an item's shingles and a window's, repeats counted: the larger of plain and weighted."""
         both, at = np.unique(np.concatenate([self.shingles[item], window]), return_inverse=True)
         n = len(self.shingles[item])
         ours, theirs = (np.bincount(x, minlength=len(both)) for x in (at[:n], at[n:]))
-        weights = self.weigh(both)
-        return float((weights * np.minimum(ours, theirs)).sum() / (weights * np.maximum(ours, theirs)).sum())
+        least, most = np.minimum(ours, theirs), np.maximum(ours, theirs)
+        return max(float((weights * least).sum() / (weights * most).sum()) for weights in (np.ones(len(both)), self.weigh(both)))
 
     def search(self, hashes: np.ndarray, shingles: np.ndarray, hits: np.ndarray) -> dict[int, tuple[float, int, int]]:
         """Best window of a text for each item it repeats; ``hits`` are positions of shingles that an item has."""
@@ -100,12 +106,15 @@ class Items:
             low = start.min()
             prints = self.fingerprints(shingles[low : stop.max()], start - low, np.minimum(stop, len(shingles)) - low)
             items = self.by_length[length]
-            near = np.zeros((len(prints), len(items)), bool)
-            for block in range(BLOCKS):
-                near |= _NEAR[prints[:, block, None], self.prints[items, block]]
-            window, item = np.nonzero(near)
-            distance = np.bitwise_count(prints[window] ^ self.prints[items[item]]).sum(1)
-            for w, i in zip(window[distance <= RADIUS], items[item[distance <= RADIUS]], strict=True):
+            close = np.zeros((len(begin), len(items)), bool)
+            for ours, theirs in zip(prints, self.prints[:, items], strict=True):
+                near = np.zeros(close.shape, bool)
+                for block in range(BLOCKS):
+                    near |= _NEAR[ours[:, block, None], theirs[:, block]]
+                window, item = np.nonzero(near)
+                close[window, item] |= np.bitwise_count(ours[window] ^ theirs[item]).sum(1) <= RADIUS
+            window, item = np.nonzero(close)
+            for w, i in zip(window, items[item], strict=True):
                 found = self.similarity(i, shingles[start[w] : stop[w]])
                 if found >= SIMILARITY and found > best.get(i, (0.0,))[0]:
                     best[int(i)] = (found, int(start[w]), int(end[w]))
@@ -129,13 +138,28 @@ class Items:
                     yield Match(chunk.first + int(row), item, similarity, start, end)
 
 
+def _shared_shingles(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that more than one of the items holds, in order, and how many hold them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in words(batch.column(0), lower=True, letters_only=True):
+                held = [np.unique(shingle_hashes(chunk.hashes[a:b], SHINGLE)) for a, b in zip(chunk.rows[:-1], chunk.rows[1:], strict=True)]
+                yield pa.record_batch([pa.array(np.concatenate(held).view(np.int64))], ["shingle"])
+
+    counted = items.select("text").mapInArrow(run, "shingle long").groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1").toArrow()
+    shingles, holders = counted.column("shingle").to_numpy().view(np.uint64), counted.column("holders").to_numpy()
+    order = np.argsort(shingles)
+    return shingles[order], holders[order]
+
+
 def _item_groups(benchmark: DataFrame) -> Iterator[tuple[pa.Array, Items]]:
     """The items in groups that fit in memory, however many there are."""
     items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text").distinct()
     groups = -(-items.count() // ITEMS_AT_ONCE)
+    shared = _shared_shingles(items) if groups else ()
     for group in range(groups):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).orderBy("item_id", "text").toArrow()
-        yield rows.column("item_id").combine_chunks(), Items(rows.column("text").to_pylist())
+        yield rows.column("item_id").combine_chunks(), Items(rows.column("text").to_pylist(), *shared)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
