@@ -4,8 +4,8 @@ Vectors are brought to one length by an added coordinate, which turns the larges
 the smallest distance. Each hash table cuts a few random projections into cells of equal width; the
 cells a vector falls in name its bucket. A query visits the buckets of each table in the order of its
 squared distance to their cells, which is how likely a near vector fell there, until they hold a
-given share of all vectors. The share is learned on a sample against brute force. Candidates of all
-tables are scored exactly.
+given share of all vectors, and as many as are asked for. The share is learned on a sample against
+brute force. Candidates of all tables are scored exactly.
 """
 
 from __future__ import annotations
@@ -103,7 +103,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, nearest: int = 20) -
     usable = usable.where(F.size("embedding") == common.n)
     hashing = new_hashing(common.n, float(np.sqrt(common.square)))
     picked = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").collect()
-    share = learn_share(np.array([row.embedding for row in picked]), hashing, common.rows, nearest)
+    # A query goes on while it has met no more than ``nearest`` vectors, as one of them is its own.
+    share = max(learn_share(np.array([row.embedding for row in picked]), hashing, common.rows, nearest), nearest / common.rows)
 
     def place(batches):
         for batch in batches:
