@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm import decontaminate, jaccard, mixing, neighbours, pii, quality, repeats, secrets, suffix_model, toxicity
 from shopflow.llm.labelled import fold
+from shopflow.llm.token_counts import count_tokens
+from shopflow.llm.vector_codes import encode_vectors
+from shopflow.plans.workspace import run_folder
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +82,15 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The training mix of all documents."""
     return mix_by_source(documents(spark, folder))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in four bytes, with the error that this makes."""
+    return encode_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None, cache: str | None = None) -> DataFrame:
+    """Tokens of every document. Pass the same ``cache`` to later runs, and they only encode new texts."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = documents(spark, folder).select("doc_id", "text")
+    return count_tokens(docs, tokenizer, cache or run_folder(spark, "token-counts"))
