@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shopflow.operators import forecast as fc
 from shopflow.operators import inventory as inv
 from shopflow.operators import sales
+from shopflow.operators.demand_model import forecast_errors, predict_demand
 from shopflow.plans.workspace import prepare_session, read_table, run_folder
 from shopflow.plans.zone_jobs import DAILY_SALES_SQL, daily_sales_table, run_build_daily_sales, source_events
 from shopflow.sources.zones import read_zone, write_zone
@@ -27,6 +28,8 @@ LOOKBACK_DAYS = 28
 # Backtest origins: the three weeks whose following horizon lies inside the feed.
 BACKTEST_FIRST = date(2026, 5, 4)
 BACKTEST_LAST = date(2026, 5, 24)
+# The last day that the demand model knows; the feed holds the week after it.
+DEMAND_AS_OF = date(2026, 5, 24)
 
 
 def _snapshot(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
@@ -67,6 +70,19 @@ def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def train_demand_model(spark: SparkSession, tables_dir: str, as_of: date = DEMAND_AS_OF, root: str | None = None) -> DataFrame:
+    """Units each product is expected to sell in the week after ``as_of``, by a model learned from the weeks before.
+
+    Writes the ``predictions``, and their error next to the mean forecast's as ``evaluation``, under ``root``.
+    """
+    root = root or run_folder(spark, "demand_model")
+    daily = run_build_daily_sales(spark, tables_dir, f"{root}/zones")
+    predict_demand(daily, as_of).write.parquet(f"{root}/predictions")
+    predictions = spark.read.parquet(f"{root}/predictions")
+    forecast_errors(predictions, daily, as_of).write.parquet(f"{root}/evaluation")
+    return predictions
+
+
 def render_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The forecast prompt of every product."""
     return fc.render_prompts(product_summary(spark, tables_dir), HORIZON_DAYS)
