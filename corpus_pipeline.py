@@ -14,10 +14,17 @@ from shopflow.llm.labelled import fold
 from shopflow.plans.workspace import run_folder
 
 TOXIC_FROM = 0.5
+BATCH_BYTES = 4 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time: ten thousand of them, the default, take much memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
+    use_small_batches(spark)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = toxicity.fit_toxicity(docs, labels, fold(F.col("doc_id"), 5) != 0)
     return toxicity.score_toxicity(docs, model).where(F.col("score") < TOXIC_FROM).select(*docs.columns)
@@ -25,11 +32,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares at least 80% of its 5-word shingles."""
+    use_small_batches(spark)
     return jaccard.one_per_group(docs, size=5, percent=80)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat an item of the benchmark."""
+    use_small_batches(spark)
     return decontaminate.without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
@@ -39,8 +48,13 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Words to take from each document that is left, so that the sources meet their shares."""
-    return jobs.mix_by_source(docs)
+    """Add to each document that is left how many of its words to take, so that the sources meet their shares."""
+    # Ids may be missing or repeat; with the text's hash they only do so for equal rows.
+    key = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    taken = jobs.mix_by_source(docs.withColumn("doc_id", key)).dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "_key")
+    mixed = ("size", "source_size", "target", "taken")
+    kept = docs.drop(*mixed).withColumn("_key", key)
+    return kept.join(taken, "_key").select(*(c for c in docs.columns if c not in mixed), *mixed)
 
 
 STAGES = [
