@@ -2,7 +2,9 @@
 
 The root knows every word of the corpus by its count. A deeper state stands for the last one or more words
 and changes the chances of the words that followed them more than once; the rest of its probability is dealt
-out like in the state for one word less. Texts are scored in the deepest state that their last words reach.
+out like in the state for one word less. A state is only kept if these chances diverge enough from those of the shorter
+state: they must make the texts it was learned from more likely by a given factor. Only kept states are extended to longer
+ones. Texts are scored in the deepest state that their last words reach.
 
 The tree grows with the corpus, so it is a table: each run of words has the logarithm by which it changes a
 text's probability, and a text's score is the sum over its runs. The most frequent runs are sent to every
@@ -29,6 +31,8 @@ END = np.uint64(0x5EED0E5D)
 DEPTH = 4
 LEAST_COUNT = 2
 DISCOUNT = 0.75
+# How much more likely a state must make the words that followed it, as a natural logarithm.
+LEAST_GAIN = 4.0
 COMMON_RUNS = 1 << 21
 MERGE_WORDS = 1 << 22
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -77,15 +81,17 @@ def _gathered(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(held, axis=-1)
 
 
-def _count_runs(texts: DataFrame, size: int, repeated: Members) -> DataFrame:
-    """``state, tail, count`` of the runs of ``size`` words that repeat: keys without the last and the first word."""
+def _count_runs(texts: DataFrame, size: int, repeated: Members, known: Members) -> DataFrame:
+    """``state, tail, count`` of the runs of ``size`` words that repeat: keys without the last and the first word.
+
+    ``repeated`` has the runs that may be states, ``known`` those that follow a state kept before.
+    """
     def pairs(chunk: Words) -> np.ndarray:
         keys, _, age = with_ends(chunk)
         for _ in range(size - 2):
             keys = joined(keys[:-1], keys[1:])
         # A run repeats only if both of its shorter runs do.
-        may = repeated.may_hold(keys)
-        kept = may[:-1] & may[1:] & (age[size - 1 :] >= size - 1)
+        kept = repeated.may_hold(keys[:-1]) & known.may_hold(keys[1:]) & (age[size - 1 :] >= size - 1)
         return np.stack([keys[:-1][kept], keys[1:][kept]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,18 +120,27 @@ def fit_suffix_tree(texts: DataFrame, depth: int = DEPTH) -> tuple[DataFrame, in
     total, distinct = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     single = F.log10(F.col("count") + 1)
     parts = [counted.select("key", "count", single.alias("single"), single.alias("value"))]
-    runs = counted.where(F.col("count") >= LEAST_COUNT).withColumn("chance", (F.col("count") + 1) / (total + distinct + 1))
+    # ``seen`` are the runs that may be states, ``runs`` those that follow a kept state, with their chance in it.
+    seen = counted.where(F.col("count") >= LEAST_COUNT)
+    runs = seen.select("key", ((F.col("count") + 1) / (total + distinct + 1)).alias("chance"))
     for size in range(2, depth + 2):
-        pairs = _count_runs(texts, size, Members(runs, "key")).checkpoint()
-        given = pairs.groupBy(F.col("state").alias("key")).agg(F.sum(F.col("count") - DISCOUNT).alias("given"))
-        states = runs.join(given, "key").select(
-            F.col("key").alias("state"), F.col("count").alias("total"), (1 - F.col("given") / F.col("count")).alias("passed_on")).checkpoint()
-        shorter = runs.select(F.col("key").alias("tail"), F.col("chance").alias("before"))
+        repeated = Members(seen, "key")
+        pairs = _count_runs(texts, size, repeated, repeated if size == 2 else Members(runs, "key"))
+        pairs = pairs.join(runs.select(F.col("key").alias("tail"), F.col("chance").alias("before")), "tail").checkpoint()
+        given = pairs.groupBy(F.col("state").alias("key")).agg(F.sum(F.col("count") - DISCOUNT).alias("given"), F.sum("count").alias("followed"))
+        states = seen.join(given, "key").select(
+            F.col("key").alias("state"), F.col("count").alias("total"), "followed", (1 - F.col("given") / F.col("count")).alias("passed_on"))
         passed = F.col("passed_on") * F.col("before")
-        runs = pairs.join(states, "state").join(shorter, "tail").select(
-            _joined_key("state", "tail").alias("key"), "count", ((F.col("count") - DISCOUNT) / F.col("total") + passed).alias("chance"), passed.alias("passed")).checkpoint()
+        followers = pairs.join(states, "state").withColumn("chance", (F.col("count") - DISCOUNT) / F.col("total") + passed)
+        gain = F.sum(F.col("count") * F.log(F.col("chance") / F.col("before"))) + F.first((F.col("total") - F.col("followed")) * F.log("passed_on"))
+        kept = followers.groupBy("state").agg(gain.alias("gain"), F.first("total").alias("total"), F.first("passed_on").alias("passed_on"))
+        kept = kept.where(F.col("gain") >= LEAST_GAIN).checkpoint()
+        followers = followers.join(kept.select("state"), "state", "left_semi")
+        runs = followers.select(_joined_key("state", "tail").alias("key"), "count", "chance", passed.alias("passed")).checkpoint()
+        if size <= depth:
+            seen = pairs.select(_joined_key("state", "tail").alias("key"), "count").checkpoint()
         none = F.lit(None).cast("double").alias("single")
-        parts.append(states.select(F.col("state").alias("key"), F.col("total").alias("count"), none, F.log10("passed_on").alias("value")))
+        parts.append(kept.select(F.col("state").alias("key"), F.col("total").alias("count"), none, F.log10("passed_on").alias("value")))
         parts.append(runs.select("key", "count", none, F.log10(F.col("chance") / F.col("passed")).alias("value")))
     return reduce(DataFrame.unionByName, parts), total, distinct
 
