@@ -1,7 +1,7 @@
 """A probabilistic suffix tree over words: how likely a text is, given the corpus.
 
 The root knows every word of the corpus by its count. A deeper state stands for the last one or more words
-and changes the chances of the words that followed them more than once; the rest of its probability is dealt
+and changes the chances of the words that followed them a few times; the rest of its probability is dealt
 out like in the state for one word less. A state is only kept if these chances diverge enough from those of the shorter
 state: they must make the texts it was learned from more likely by a given factor. Only kept states are extended to longer
 ones. Texts are scored in the deepest state that their last words reach.
@@ -29,10 +29,10 @@ from shopflow.plans.workspace import shared_root
 
 END = np.uint64(0x5EED0E5D)
 DEPTH = 4
-LEAST_COUNT = 2
+LEAST_COUNT = 4
 DISCOUNT = 0.75
 # How much more likely a state must make the words that followed it, as a natural logarithm.
-LEAST_GAIN = 4.0
+LEAST_GAIN = 8.0
 COMMON_RUNS = 1 << 21
 MERGE_WORDS = 1 << 22
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -96,11 +96,16 @@ def _count_runs(texts: DataFrame, size: int, repeated: Members, known: Members)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for both in _gathered(pairs(chunk) for batch in batches for chunk in words(batch.column(0), lower=True)):
+            # One row for each state with all that follows it takes half the space of a row for each run.
             _, first, counts = np.unique(joined(*both), return_index=True, return_counts=True)
-            state, tail = both[:, first].view(np.int64)
-            yield pa.record_batch([pa.array(state), pa.array(tail), pa.array(counts)], ["state", "tail", "count"])
-
-    counted = texts.mapInArrow(run, "state long, tail long, count long").groupBy("state", "tail").agg(F.sum("count").alias("count"))
+            first, counts = (x[np.argsort(both[0, first], kind="stable")] for x in (first, counts))
+            states, starts = np.unique(both[0, first], return_index=True)
+            offsets = pa.array(np.append(starts, len(first)), pa.int32())
+            lists = [pa.ListArray.from_arrays(offsets, x) for x in (pa.array(both[1, first].view(np.int64)), pa.array(counts, pa.int32()))]
+            yield pa.record_batch([pa.array(states.view(np.int64)), *lists], ["state", "tail", "count"])
+
+    dealt = texts.mapInArrow(run, "state long, tail array<long>, count array<int>").repartition("state")
+    counted = dealt.select("state", F.inline(F.arrays_zip("tail", "count"))).groupBy("state", "tail").agg(F.sum("count").alias("count"))
     return counted.where(F.col("count") >= LEAST_COUNT)
 
 
