@@ -19,7 +19,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +29,9 @@ from shopflow.plans.workspace import shared_root
 
 END = np.uint64(0x5EED0E5D)
 DEPTH = 3
+# How often a run must be seen to follow a state, and to be one.
 LEAST_COUNT = 4
+LEAST_STATE = 16
 DISCOUNT = 0.75
 # How much more likely a state must make the words that followed it, as a natural logarithm.
 LEAST_GAIN = 8.0
@@ -109,11 +111,6 @@ def _count_runs(texts: DataFrame, size: int, repeated: Members, known: Members)
     return counted.where(F.col("count") >= LEAST_COUNT)
 
 
-def _free_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps, which it does only once the driver's JVM collects garbage."""
-    spark.sparkContext._jvm.java.lang.System.gc()
-
-
 @F.pandas_udf(T.LongType())
 def _joined_key(state: pd.Series, tail: pd.Series) -> pd.Series:
     return pd.Series(joined(state.to_numpy().view(np.uint64), tail.to_numpy().view(np.uint64)).view(np.int64))
@@ -131,11 +128,10 @@ def fit_suffix_tree(texts: DataFrame, depth: int = DEPTH) -> tuple[DataFrame, in
     single = F.log10(F.col("count") + 1)
     parts = [counted.select("key", "count", single.alias("single"), single.alias("value"))]
     # ``seen`` are the runs that may be states, ``runs`` those that follow a kept state, with their chance in it.
-    seen = counted.where(F.col("count") >= LEAST_COUNT)
-    runs = seen.select("key", ((F.col("count") + 1) / (total + distinct + 1)).alias("chance"))
+    seen = counted.where(F.col("count") >= LEAST_STATE)
+    runs = counted.where(F.col("count") >= LEAST_COUNT).select("key", ((F.col("count") + 1) / (total + distinct + 1)).alias("chance"))
     for size in range(2, depth + 2):
-        repeated = Members(seen, "key")
-        pairs = _count_runs(texts, size, repeated, repeated if size == 2 else Members(runs, "key"))
+        pairs = _count_runs(texts, size, Members(seen, "key"), Members(runs, "key"))
         pairs = pairs.join(runs.select(F.col("key").alias("tail"), F.col("chance").alias("before")), "tail").checkpoint()
         given = pairs.groupBy(F.col("state").alias("key")).agg(F.sum(F.col("count") - DISCOUNT).alias("given"), F.sum("count").alias("followed"))
         states = seen.join(given, "key").select(
@@ -145,13 +141,10 @@ def fit_suffix_tree(texts: DataFrame, depth: int = DEPTH) -> tuple[DataFrame, in
         gain = F.sum(F.col("count") * F.log(F.col("chance") / F.col("before"))) + F.first((F.col("total") - F.col("followed")) * F.log("passed_on"))
         kept = followers.groupBy("state").agg(gain.alias("gain"), F.first("total").alias("total"), F.first("passed_on").alias("passed_on"))
         kept = kept.where(F.col("gain") >= LEAST_GAIN).checkpoint()
-        _free_shuffles(texts.sparkSession)
         followers = followers.join(kept.select("state"), "state", "left_semi")
         runs = followers.select(_joined_key("state", "tail").alias("key"), "count", "chance", passed.alias("passed")).checkpoint()
         if size <= depth:
-            seen = pairs.select(_joined_key("state", "tail").alias("key"), "count").checkpoint()
-        del followers, given, states
-        _free_shuffles(texts.sparkSession)
+            seen = pairs.where(F.col("count") >= LEAST_STATE).select(_joined_key("state", "tail").alias("key"), "count").checkpoint()
         none = F.lit(None).cast("double").alias("single")
         parts.append(kept.select(F.col("state").alias("key"), F.col("total").alias("count"), none, F.log10("passed_on").alias("value")))
         parts.append(runs.select("key", "count", none, F.log10(F.col("chance") / F.col("passed")).alias("value")))
