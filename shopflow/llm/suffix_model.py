@@ -36,7 +36,7 @@ DISCOUNT = 0.75
 # How much more likely a state must make the words that followed it, as a natural logarithm.
 LEAST_GAIN = 8.0
 COMMON_RUNS = 1 << 21
-MERGE_WORDS = 1 << 22
+MERGE_WORDS = 3 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
