@@ -14,17 +14,11 @@ from shopflow.llm.labelled import fold
 from shopflow.plans.workspace import run_folder
 
 TOXIC_FROM = 0.5
-BATCH_BYTES = 4 << 20
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Send texts to Python a few megabytes at a time: ten thousand of them, the default, take much memory."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
-    use_small_batches(spark)
+    jobs.use_small_batches(spark)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = toxicity.fit_toxicity(docs, labels, fold(F.col("doc_id"), 5) != 0)
     return toxicity.score_toxicity(docs, model).where(F.col("score") < TOXIC_FROM).select(*docs.columns)
@@ -32,13 +26,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares at least 80% of its 5-word shingles."""
-    use_small_batches(spark)
+    jobs.use_small_batches(spark)
     return jaccard.one_per_group(docs, size=5, percent=80)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat an item of the benchmark."""
-    use_small_batches(spark)
+    jobs.use_small_batches(spark)
     return decontaminate.without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
