@@ -171,9 +171,8 @@ _BARE_NUMBER = (
 
 
 def _line_body(line: Column) -> Column:
-    """The line without one leading byte-order mark and surrounding white space."""
-    no_bom = F.regexp_replace(line, "^" + BYTE_ORDER_MARK, "")
-    return F.regexp_replace(no_bom, r"^\s+|\s+$", "")
+    """The line without surrounding white space and one leading byte-order mark, whichever comes first."""
+    return F.regexp_replace(line, rf"^\s*{BYTE_ORDER_MARK}?\s*|\s+$", "")
 
 
 CORRUPT = "_corrupt_record"

@@ -20,6 +20,14 @@ def test_only_a_whole_json_object_is_a_record(spark):
     assert rows[1].price == "19.90"
 
 
+def test_white_space_may_surround_a_byte_order_mark(spark):
+    prepare_session(spark)
+    blank = ["", " ", "\ufeff", " \ufeff", "\ufeff ", " \ufeff \t"]
+    marked = ['\ufeff{"user_id":"a"}', ' \ufeff {"user_id":"a"} ', '\ufeff\ufeff{"user_id":"a"}']
+    rows = parse_bronze_lines(spark.createDataFrame([(x,) for x in blank + marked], "line string")).collect()
+    assert [r.user_id for r in rows] == ["a", "a", None]
+
+
 def test_only_a_whole_reply_gives_a_forecast(spark):
     prepare_session(spark)
     reply = '{"content":[{"type":"text","text":" 12\\n"}]}'
