@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 MARK = "\x01"
 CONTEXT_CHARS = 40
 CONTEXT_GAIN = 0.2
+BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -115,31 +116,52 @@ def _parts(text: Column, kind: Kind) -> Column:
     return F.split(F.regexp_replace(text, kind.pattern, f"{MARK}$0{MARK}"), MARK)
 
 
-def _near(text: Column, start: Column, kind: Kind) -> Column:
-    begin = F.greatest(start - CONTEXT_CHARS, F.lit(0))
-    return F.lower(F.substring(text, begin + 1, start - begin)).rlike(rf"\b(?:{kind.context})")
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _near(before: Column, kind: Kind) -> Column:
+    return F.lower(F.right(before, F.lit(CONTEXT_CHARS))).rlike(rf"\b(?:{kind.context})")
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda total, x: total + x)
+
+
+def _block_starts(sizes: Column) -> Column:
+    """Where every ``BLOCK``-th part starts, so that any other start needs the sizes of one block only."""
+    def step(starts: Column, first: Column) -> Column:
+        return F.concat(starts, F.array(F.element_at(starts, -1) + _total(F.slice(sizes, first + 1, BLOCK))))
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(sizes) - 1, F.lit(BLOCK)), F.array(F.lit(0)), step)
 
 
 def spans_of(text: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind by start: structs of kind, start, end (code points) and score."""
     empty = F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>")
 
-    def step(state: Column, part: Column) -> Column:
-        start, end = state["at"], state["at"] + F.length(part)
-        near = _near(text, start, kind)
-        span = F.struct(
-            F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"),
-            (F.lit(kind.score) + F.when(near, CONTEXT_GAIN).otherwise(0.0)).alias("score"),
-        )
-        kept = state["inside"] & kind.confirmed(part)
-        if kind.needs_context:
-            kept = kept & near
-        spans = F.when(kept, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), (~state["inside"]).alias("inside"), spans.alias("spans"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), empty.alias("spans"))
-    parts = _parts(text, kind)
-    return F.when(F.size(parts) > 1, F.aggregate(parts, start, step)["spans"]).otherwise(empty)
+    def spans(parts: Column, sizes: Column, tails: Column, starts: Column) -> Column:
+        def span(part: Column, i: Column) -> Column:
+            begin = i - i % BLOCK
+            start = starts[(begin / BLOCK).cast("int")] + _total(F.slice(sizes, begin + 1, i % BLOCK))
+            # Every second part is a span and has a character at least, so this many parts hold the context.
+            first = F.greatest(i - 2 * CONTEXT_CHARS, F.lit(0))
+            near = _near(F.array_join(F.slice(tails, first + 1, i - first), ""), kind)
+            found = _bind(F.struct(start.alias("start"), near.alias("near")), lambda x: F.struct(
+                F.lit(kind.name).alias("kind"), x["start"].alias("start"), (x["start"] + F.length(part)).alias("end"),
+                (F.lit(kind.score) + F.when(x["near"], CONTEXT_GAIN).otherwise(0.0)).alias("score"),
+            ))
+            kept = F.when(i % 2 == 1, kind.confirmed(part)).otherwise(False)
+            return F.when(kept & near if kind.needs_context else kept, found)
+
+        return F.filter(F.transform(parts, span), lambda x: x.isNotNull())
+
+    found = _bind(_parts(text, kind), lambda parts: F.when(F.size(parts) > 1, _bind(
+        F.transform(parts, F.length), lambda sizes: _bind(
+            F.transform(parts, lambda x: F.right(x, F.lit(CONTEXT_CHARS))), lambda tails: _bind(
+                _block_starts(sizes), lambda starts: spans(parts, sizes, tails, starts))))))
+    return F.coalesce(found, empty)
 
 
 def _markless(text: Column) -> Column:
@@ -186,17 +208,17 @@ def redact(docs: DataFrame) -> DataFrame:
     that comes first in ``KINDS`` wins.
     """
     def without(text: Column, kind: Kind) -> Column:
-        def step(state: Column, part: Column) -> Column:
-            # Context is read from the text so far, in which earlier kinds are already replaced.
-            hidden = state["inside"] & kind.confirmed(part)
-            if kind.needs_context:
-                hidden = hidden & F.lower(F.right(state["before"], F.lit(CONTEXT_CHARS))).rlike(rf"\b(?:{kind.context})")
-            shown = F.when(hidden, F.lit(f"[{kind.name.upper()}]")).otherwise(part)
-            return F.struct((~state["inside"]).alias("inside"), part.alias("before"), F.concat(state["shown"], F.array(shown)).alias("shown"))
-
-        start = F.struct(F.lit(False).alias("inside"), F.lit("").alias("before"), F.array().cast("array<string>").alias("shown"))
-        parts = _parts(text, kind)
-        return F.when(F.size(parts) > 1, F.array_join(F.aggregate(parts, start, step)["shown"], "")).otherwise(text)
+        def shown(parts: Column) -> Column:
+            def show(part: Column, i: Column) -> Column:
+                # Context is read from the text so far, in which earlier kinds are already replaced.
+                hidden = F.when(i % 2 == 1, kind.confirmed(part)).otherwise(False)
+                if kind.needs_context:
+                    hidden = hidden & _near(F.get(parts, i - 1), kind)
+                return F.when(hidden, F.lit(f"[{kind.name.upper()}]")).otherwise(part)
+
+            return F.array_join(F.transform(parts, show), "")
+
+        return _bind(_parts(text, kind), shown)
 
     clean = docs.withColumn("__clean", _markless(F.col("text")))
     for kind in KINDS:

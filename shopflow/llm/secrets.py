@@ -8,7 +8,10 @@ dictionary words, dates, repeats, keyboard walks and brute-force spans. Placehol
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from functools import cache
+from itertools import accumulate
 from math import log10
 
 import pandas as pd
@@ -26,6 +29,8 @@ COMMON_WORDS = (
 WALKS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 LEET = str.maketrans("013457@$", "oleastas")
 LONGEST_PART = 24
+WALK_PARTS = frozenset(
+    way[i:j] for walk in WALKS for way in (walk, walk[::-1]) for i in range(len(way)) for j in range(i + 3, min(len(way), i + LONGEST_PART) + 1))
 SECRET_COST = 9.0
 KINDS = ("assign", "access", "hex", "value")
 
@@ -36,7 +41,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 VALUE = re.compile(
     r"""(?ai:password|passwd|secret|token|api_?key|pwd|passphrase|credentials?|private_key|access_key|auth_key)"""
-    r"""["']?\x20{0,4}(?:[:=]|is\x20)\x20{0,4}["']?([^\s"'<>]{8,})""")
+    r"""["']?\x20{0,4}(?:[:=]|is\x20)\x20{0,4}(?:"([^"\r\n]{8,})"|'([^'\r\n]{8,})'|["']?([^\s"'<>]{8,}))""")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-./]?(?:0[1-9]|1[0-2])[-./]?(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])[-./]?(?:0[1-9]|1[0-2])[-./]?(?:19|20)?\d\d")
 
 
@@ -46,12 +51,17 @@ def _brute_cost(char: str) -> float:
     return log10(26) if char.isalpha() and char.islower() else log10(62) if char.isalnum() else log10(95)
 
 
+@cache
+def _ranks(words: tuple[str, ...]) -> dict[str, int]:
+    return {word: rank for rank, word in reversed(list(enumerate(words, 1)))}
+
+
 def guess_cost(value: str, words: Sequence[str] = COMMON_WORDS) -> float:
     """Guesses needed to find a value, as a power of ten; 0 for an empty one.
 
     Parts of the value are at most ``LONGEST_PART`` characters long, so the time grows with its length.
     """
-    ranks = {word: rank for rank, word in reversed(list(enumerate(words, 1)))}
+    ranks = _ranks(tuple(words))
     low = value.lower()
     plain = low.translate(LEET)
     best = [0.0] + [float("inf")] * len(value)
@@ -74,7 +84,7 @@ def guess_cost(value: str, words: Sequence[str] = COMMON_WORDS) -> float:
             for found_in, extra in ((part, 0.0), (plain[i:end], 0.5)):
                 if found_in in ranks:
                     reach(end, log10(ranks[found_in] + 1) + extra + (0.0 if value[i:end] == part else 0.5))
-            if any(part in walk or part[::-1] in walk for walk in WALKS):
+            if part in WALK_PARTS:
                 reach(end, log10(40 * (end - i)))
     return best[-1]
 
@@ -82,7 +92,8 @@ def guess_cost(value: str, words: Sequence[str] = COMMON_WORDS) -> float:
 def find_in_text(text: str) -> list[tuple[str, int, int, float | None]]:
     """Secrets of a text as kind, start, end and guess cost, by start and then by the order of ``KINDS``.
 
-    The cost is known for values that follow a name. A ``value`` is only added where no other secret is.
+    The cost is known for values that follow a name. A value in quotes ends at the closing one. A ``value`` is
+    added unless other secrets overlap it and reach its end.
     """
     spans: list[tuple[str, int, int, float | None]] = []
     low = text.lower()
@@ -94,9 +105,13 @@ def find_in_text(text: str) -> list[tuple[str, int, int, float | None]]:
     spans += [("hex", m.start(), m.end(), None) for m in HEX.finditer(text)]
     if named or any(name in low for name in OTHER_NAMES):
         taken = sorted((start, end) for _, start, end, _ in spans)
+        starts, reached = [start for start, _ in taken], list(accumulate((end for _, end in taken), max))
         for m in VALUE.finditer(text):
-            start, end = m.start(1), m.start(1) + len(m[1].rstrip(".,;:)]}#%&*$"))
-            if any(a < end and start < b for a, b in taken):
+            start, end = m.span(m.lastindex)
+            if m.lastindex == 3:
+                end = start + len(m[3].rstrip(".,;:)]}#%&*$"))
+            before = bisect_left(starts, end)
+            if before and reached[before - 1] >= end:
                 continue
             if (cost := guess_cost(text[start:end])) >= SECRET_COST:
                 spans.append(("value", start, end, cost))
