@@ -2,27 +2,25 @@
 
 Every query is checkpointed: stopped and started again on the same
 checkpoint, it resumes where it left off, with no record lost and none
-written twice. Nothing is dropped for lateness, so there is no watermark;
-where state is needed it is either Spark's state store (aggregations) or a
-table of seen keys consulted by each micro-batch (first-seen semantics that
-must follow the stream's delivery order exactly).
+written twice. Nothing is dropped for lateness, so there is no watermark.
+State is kept in Spark's state store, and tables that change are bucketed, so
+a micro-batch reads and writes only what its own keys touch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shopflow.operators.clean import dedupe_events, type_events
-from shopflow.operators.inventory import distinct_products, init_inventory, put_inventory
+from shopflow.operators.clean import type_events
+from shopflow.operators.inventory import init_inventory
 from shopflow.operators.recommend import answer_requests
 from shopflow.operators.sales import build_daily_sales
-from shopflow.schemas import DAILY_SALES, DEDUPE_KEYS, EVENT_FIELDS, INVENTORY
+from shopflow.schemas import DEDUPE_KEYS, EVENT_FIELDS
+from shopflow.sources.buckets import bucket_folders, upsert_buckets
 from shopflow.sources.events import ARRIVAL_PARTITIONS, with_arrival_partitions
-from shopflow.sources.zones import current_version, publish_version
-from shopflow.streaming.sinks import read_or_empty, record_seen, unseen_rows, upsert_sink
+from shopflow.streaming.sinks import first_seen, upsert_sink
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -71,25 +69,20 @@ def stream_to_bronze(
     return _start(writer, trigger)
 
 
-def stream_build_silver(
-    events: DataFrame, silver_root: str, keys_root: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
+def stream_build_silver(events: DataFrame, silver_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Clean bronze into silver continuously, deduplicating across the whole stream.
 
-    Each micro-batch keeps the lowest ``ingest_seq`` per (user, product, time
-    text), drops keys any earlier micro-batch kept, types the rest and writes
-    them as that batch's silver partition. Written under the batch id, a
-    replayed batch replaces its own output instead of adding to it.
+    The first micro-batch with a (user, product, time text) keeps its row of
+    the lowest ``ingest_seq``; later ones keep none. Rows are typed and written
+    under the batch id, so a repeated micro-batch replaces its own output.
     """
+    use_disk_backed_state(events.sparkSession)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        firsts = dedupe_events(batch.select("ingest_seq", *EVENT_FIELDS))
-        fresh = unseen_rows(firsts, keys_root, batch_id, DEDUPE_KEYS).persist()
-        type_events(fresh).write.mode("overwrite").parquet(f"{silver_root.rstrip('/')}/batch_id={batch_id}")
-        record_seen(fresh, keys_root, batch_id, DEDUPE_KEYS)
-        fresh.unpersist()
+        batch.write.mode("overwrite").parquet(f"{silver_root.rstrip('/')}/batch_id={batch_id}")
 
-    writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    firsts = first_seen(events.select("ingest_seq", *EVENT_FIELDS), DEDUPE_KEYS)
+    writer = type_events(firsts).writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
 
 
@@ -100,29 +93,19 @@ def stream_daily_sales(
 
     The daily aggregation runs in Spark's state store (counts, means and
     first-by-order values all merge incrementally); each micro-batch emits
-    the groups it changed and upserts them into the current gold version.
+    the groups it changed and upserts them into gold, bucketed by day, as
+    most events of a micro-batch are of the same few days.
     """
     use_disk_backed_state(silver.sparkSession)
     agg = build_daily_sales(silver)
     writer = (
         agg.writeStream.outputMode("update")
-        .foreachBatch(upsert_sink(gold_root, ("product_id", "event_date"), DAILY_SALES))
+        .foreachBatch(upsert_sink(gold_root, ("product_id", "event_date"), ("event_date",)))
         .option("checkpointLocation", checkpoint)
     )
     return _start(writer, trigger)
 
 
-HOURLY_ACTIVITY = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("product_id", T.StringType()),
-        T.StructField("event_type", T.StringType()),
-        T.StructField("events", T.LongType()),
-    ]
-)
-
-
 def hourly_product_activity(silver: DataFrame) -> DataFrame:
     """Events per product and event type in hourly event-time windows."""
     return (
@@ -147,43 +130,63 @@ def stream_hourly_product_activity(
     writer = (
         hourly_product_activity(silver)
         .writeStream.outputMode("update")
-        .foreachBatch(upsert_sink(root, ("window_start", "product_id", "event_type"), HOURLY_ACTIVITY))
+        .foreachBatch(upsert_sink(root, ("window_start", "product_id", "event_type"), ("window_start",)))
         .option("checkpointLocation", checkpoint)
     )
     return _start(writer, trigger)
 
 
 def stream_new_products_to_inventory(
-    events: DataFrame,
-    inventory_root: str,
-    keys_root: str,
-    stock: DataFrame,
-    checkpoint: str,
-    trigger: dict | None = None,
+    events: DataFrame, inventory_root: str, stock: DataFrame, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Load each product into the inventory the first time the stream shows it.
 
     A product is loaded from its lowest-``ingest_seq`` record in the first
     micro-batch that carries it, replacing any old row whole, and never again.
     """
+    use_disk_backed_state(events.sparkSession)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        firsts = distinct_products(batch)
-        fresh = unseen_rows(firsts, keys_root, batch_id, ("product_id",)).persist()
-        current = read_or_empty(spark, inventory_root, INVENTORY)
-        publish_version(spark, put_inventory(current, init_inventory(fresh, stock)), inventory_root)
-        record_seen(fresh, keys_root, batch_id, ("product_id",))
-        fresh.unpersist()
-
-    writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _start(writer, trigger)
+        upsert_buckets(init_inventory(batch, stock), inventory_root, ("product_id",))
+
+    named = events.where(F.col("product_id") != "").select("ingest_seq", "product_id", "product_name", "category", "price", "rating")
+    writer = first_seen(named, ("product_id",)).writeStream.outputMode("update").foreachBatch(write)
+    return _start(writer.option("checkpointLocation", checkpoint), trigger)
+
+
+def stream_stock_on_hand(
+    silver: DataFrame, stock: DataFrame, root: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep each product's units on hand current between counts, as sales stream in.
+
+    ``stock`` has one row for each counted product (``current_stock_levels``). Each
+    purchase after a product's last count takes one unit off; those without a time
+    take none, late ones count. Spark's state store keeps the number of sales, so a
+    micro-batch writes totals, and a repeated one changes nothing.
+    """
+    use_disk_backed_state(silver.sparkSession)
+    counted = stock.select("product_id", F.col("current_stock").alias("counted_stock"), "last_counted_at")
+    seed_table(with_stock_on_hand(counted.withColumn("sold_since_count", F.lit(0).cast("bigint"))), root, ("product_id",))
+    sales = silver.where("event_type = 'purchase'").select("product_id", "timestamp").join(counted, "product_id")
+    sold = (
+        sales.where(F.col("timestamp") > F.col("last_counted_at"))
+        .groupBy("product_id")
+        .agg(F.max("counted_stock").alias("counted_stock"), F.count(F.lit(1)).alias("sold_since_count"))
+    )
+    writer = with_stock_on_hand(sold).writeStream.outputMode("update").foreachBatch(upsert_sink(root, ("product_id",)))
+    return _start(writer.option("checkpointLocation", checkpoint), trigger)
+
+
+def with_stock_on_hand(sold: DataFrame) -> DataFrame:
+    """Units left of each count after the sales since; negative if more were sold than counted."""
+    left = (F.col("counted_stock") - F.col("sold_since_count")).alias("stock_on_hand")
+    return sold.select("product_id", "counted_stock", "sold_since_count", left)
 
 
-def seed_table(spark, df: DataFrame, root: str) -> None:
-    """Publish ``df`` as the first version of a keyed table if it has none."""
-    if current_version(spark, root) is None:
-        publish_version(spark, df, root)
+def seed_table(rows: DataFrame, root: str, keys: tuple[str, ...]) -> None:
+    """Fill a bucketed table with its first rows, unless it has some."""
+    if not bucket_folders(rows.sparkSession, root)[1]:
+        upsert_buckets(rows, root, keys)
 
 
 def stream_recommendations(
@@ -212,3 +215,14 @@ SELECT date_trunc('hour', "timestamp") AS window_start, date_trunc('hour', "time
 FROM ({silver_sql}) WHERE "timestamp" IS NOT NULL
 GROUP BY ALL
 """
+
+
+def stock_on_hand_sql(silver_sql: str, stock_sql: str) -> str:
+    """Reference SQL (DuckDB) of the stock on hand after all sales of the silver rows."""
+    return f"""
+SELECT c.product_id, current_stock AS counted_stock, count(s."timestamp") AS sold_since_count,
+       current_stock - count(s."timestamp") AS stock_on_hand
+FROM ({stock_sql}) c LEFT JOIN ({silver_sql}) s
+  ON s.product_id = c.product_id AND s.event_type = 'purchase' AND s."timestamp" > c.last_counted_at
+GROUP BY c.product_id, current_stock
+"""

@@ -1,79 +1,34 @@
-"""Micro-batch sinks that keep keyed tables current and survive restarts.
-
-Parquet has no MERGE, so a keyed table is a series of immutable versions
-behind a pointer (see ``shopflow.sources.zones.publish_version``). Each
-micro-batch reads the current version, replaces the rows of the keys it
-brings, and publishes a new version. Upserting the same rows twice gives the
-same table, so a micro-batch replayed after a failure is harmless.
-"""
+"""What the streaming jobs share: rows whose key is new to the stream, and keyed tables kept current."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.sources.zones import current_version, is_missing_path, publish_version
-
-
-def null_safe_match(left: DataFrame, right: DataFrame, keys) -> F.Column:
-    """Join condition equating keys with NULL equal to NULL."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+from shopflow.sources.buckets import upsert_buckets
 
 
-def upsert_rows(current: DataFrame, updates: DataFrame, keys) -> DataFrame:
-    """``current`` with the rows of every key in ``updates`` replaced by the update."""
-    keys = list(keys)
-    upd_keys = updates.select(*keys)
-    kept = current.join(upd_keys, null_safe_match(current, upd_keys, keys), "left_anti")
-    return kept.unionByName(updates.select(*current.columns))
+def first_seen(events: DataFrame, keys: tuple[str, ...], order_by: str = "ingest_seq") -> DataFrame:
+    """One row for each key in the micro-batch that brings it first, the one with the lowest ``order_by``.
 
-
-def read_or_empty(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The current version of a keyed table, or an empty table of ``schema``."""
-    folder = current_version(spark, root)
-    if folder is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(folder)
+    For a stream in update mode. Spark's state store holds each key with its first row and the time of its first
+    micro-batch, which is the same for a whole micro-batch and for a repeat of it after a failure. Only keys of
+    the running micro-batch are looked up, and those with an earlier time give no row.
+    """
+    rest = [c for c in events.columns if c not in keys]
+    kept = events.withColumn("_now", F.current_timestamp()).groupBy(*keys).agg(
+        F.min_by(F.struct(*rest), F.col(order_by)).alias("_first"), F.min("_now").alias("_since"))
+    return kept.where(F.col("_since") == F.current_timestamp()).select(*keys, "_first.*").select(*events.columns)
 
 
-def upsert_sink(root: str, keys, schema) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function that upserts each micro-batch by ``keys``."""
+def upsert_sink(root: str, keys: tuple[str, ...], deal_by: tuple[str, ...] | None = None) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function that upserts each micro-batch into a bucketed table.
 
+    The same rows upserted twice give the same table, so a repeated micro-batch is harmless.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = read_or_empty(spark, root, schema)
-        publish_version(spark, upsert_rows(current, batch.select(*schema.fieldNames()), keys), root)
+        upsert_buckets(batch, root, keys, deal_by)
 
     return write
-
-
-def unseen_rows(batch: DataFrame, seen_root: str, batch_id: int, keys) -> DataFrame:
-    """Rows of ``batch`` whose key no earlier micro-batch recorded.
-
-    Keys are recorded per batch id, and a batch only consults ids below its
-    own, so replaying a batch sees the same history and decides the same way.
-    """
-    spark = batch.sparkSession
-    try:
-        seen = spark.read.parquet(seen_root).filter(F.col("batch_id") < batch_id).select(*keys)
-    except AnalysisException as error:
-        if is_missing_path(error):
-            return batch
-        raise
-    return batch.join(seen, null_safe_match(batch, seen, keys), "left_anti")
-
-
-def record_seen(rows: DataFrame, seen_root: str, batch_id: int, keys) -> None:
-    """Record the keys of ``rows`` under this batch id (replaces a replay's record)."""
-    (
-        rows.select(*keys)
-        .write.mode("overwrite")
-        .parquet(f"{seen_root.rstrip('/')}/batch_id={batch_id}")
-    )

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shopflow.operators.clean import build_silver
 from shopflow.plans.workspace import read_table
 from shopflow.schemas import EVENT_FIELDS
+from shopflow.sources.buckets import bucket_folders, read_buckets, upsert_buckets
 from shopflow.sources.events import read_bronze
-from shopflow.sources.zones import read_current
 from shopflow.streaming import jobs
 
 
@@ -25,7 +25,7 @@ def _feed_in_two_halves(spark, df, order_col, scratch, start):
 def test_stream_silver_equals_batch_silver(spark, small, scratch):
     feed = read_table(spark, small, "shop_events").select("ingest_seq", *EVENT_FIELDS)
     _feed_in_two_halves(spark, feed, "ingest_seq", scratch,
-                        lambda s: jobs.stream_build_silver(s, f"{scratch}/silver", f"{scratch}/keys", f"{scratch}/cp"))
+                        lambda s: jobs.stream_build_silver(s, f"{scratch}/silver", f"{scratch}/cp"))
     streamed = spark.read.parquet(f"{scratch}/silver").drop("batch_id")
     batch = build_silver(feed)
     assert streamed.count() == batch.count()
@@ -51,5 +51,51 @@ def test_stream_activity_counts_every_parsed_event(spark, small, scratch):
     feed = spark.read.parquet(f"{scratch}/silver_feed")
     _feed_in_two_halves(spark, feed, "ingest_seq", scratch,
                         lambda s: jobs.stream_hourly_product_activity(s, f"{scratch}/act", f"{scratch}/cp"))
-    total = read_current(spark, f"{scratch}/act").agg(F.sum("events")).first()[0]
+    total = read_buckets(spark, f"{scratch}/act").agg(F.sum("events")).first()[0]
     assert total == silver.filter(F.col("timestamp").isNotNull()).count()
+
+
+def test_an_upsert_leaves_untouched_buckets_as_they_are(spark, scratch):
+    rows = [(None, 0)] + [(f"p{i}", 0) for i in range(100)]
+    upsert_buckets(spark.createDataFrame(rows, "k string, v int"), f"{scratch}/t", ("k",), buckets=16)
+    _, before = bucket_folders(spark, f"{scratch}/t")
+    upsert_buckets(spark.createDataFrame([("p7", 1), (None, 1), ("new", 1)], "k string, v int"), f"{scratch}/t", ("k",))
+    buckets, after = bucket_folders(spark, f"{scratch}/t")
+    assert buckets == 16 and 1 <= sum(before.get(b) != after[b] for b in after) <= 3
+    now = {r.k: r.v for r in read_buckets(spark, f"{scratch}/t").collect()}
+    assert now == dict(rows) | {"p7": 1, None: 1, "new": 1}
+    assert read_buckets(spark, f"{scratch}/t").count() == len(now)
+
+
+def test_later_silver_batches_read_only_their_own_rows(spark, scratch):
+    """A key seen before gives no row, even after its first batch's silver is out of reach."""
+    def event(seq, user, name):
+        return {"ingest_seq": seq, **dict.fromkeys(EVENT_FIELDS), "user_id": user, "product_name": name}
+
+    schema = ", ".join(["ingest_seq bigint", *(f"`{c}` string" for c in EVENT_FIELDS)])
+    batches = [[event(2, "a", "later"), event(1, "a", "first"), event(3, None, "no user")],
+               [event(4, "a", "resent"), event(5, "b", "new"), event(6, None, "resent")]]
+    for i, batch in enumerate(batches):
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/source")
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/source")
+        jobs.stream_build_silver(stream, f"{scratch}/silver{i}", f"{scratch}/cp").awaitTermination()
+    names = [sorted(r.product_name for r in spark.read.parquet(f"{scratch}/silver{i}").collect()) for i in range(2)]
+    assert names == [["first", "no user"], ["new"]]
+
+
+def test_stock_falls_with_each_sale_after_the_count(spark, scratch):
+    stock = spark.sql("""SELECT * FROM VALUES ('p', 2L, TIMESTAMP'2026-03-02'), ('q', 5L, TIMESTAMP'2026-03-02')
+                         AS t(product_id, current_stock, last_counted_at)""")
+    sales = ["('p', 'purchase', TIMESTAMP'2026-03-03'), ('p', 'purchase', TIMESTAMP'2026-03-02'), ('p', 'view', TIMESTAMP'2026-03-03')",
+             "('p', 'purchase', TIMESTAMP'2026-03-04'), ('p', 'purchase', NULL), ('x', 'purchase', TIMESTAMP'2026-03-04')",
+             "('p', 'purchase', TIMESTAMP'2026-03-02 00:00:01')"]
+    left, folders = [], []
+    for values in sales:
+        rows = spark.sql(f"SELECT * FROM VALUES {values} AS t(product_id, event_type, timestamp)")
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch}/source")
+        stream = spark.readStream.schema(rows.schema).parquet(f"{scratch}/source")
+        jobs.stream_stock_on_hand(stream, stock, f"{scratch}/stock", f"{scratch}/cp").awaitTermination()
+        left.append({r.product_id: r.stock_on_hand for r in read_buckets(spark, f"{scratch}/stock").collect()})
+        folders.append(set(bucket_folders(spark, f"{scratch}/stock")[1].values()))
+    assert left == [{"p": 1, "q": 5}, {"p": 0, "q": 5}, {"p": -1, "q": 5}]
+    assert len(folders[0] & folders[1] & folders[2]) == 1

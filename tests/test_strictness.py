@@ -4,9 +4,9 @@ import pytest
 
 from shopflow.operators.forecast import parse_predictions
 from shopflow.plans.workspace import prepare_session
+from shopflow.sources.buckets import bucket_folders, read_buckets, upsert_buckets
 from shopflow.sources.events import parse_bronze_lines
 from shopflow.sources.zones import current_version, import_interactions, publish_version, read_current
-from shopflow.streaming.sinks import unseen_rows
 
 
 def test_only_a_whole_json_object_is_a_record(spark):
@@ -51,9 +51,13 @@ def test_import_with_a_differing_header_keeps_the_last_one(spark, scratch):
 def test_a_missing_path_is_empty_and_a_broken_one_is_an_error(spark, scratch):
     assert current_version(spark, f"{scratch}/none") is None
     batch = spark.createDataFrame([("a",)], "k string")
-    assert unseen_rows(batch, f"{scratch}/none", 0, ["k"]).count() == 1
+    assert bucket_folders(spark, f"{scratch}/none") == (None, {})
     publish_version(spark, batch, f"{scratch}/table")
-    spark.createDataFrame([("not parquet",)], "value string").write.text(f"{scratch}/seen/batch_id=0")
+    upsert_buckets(batch, f"{scratch}/keyed", ("k",))
+    [folder] = bucket_folders(spark, f"{scratch}/keyed")[1].values()
+    spark.createDataFrame([("not parquet",)], "value string").write.mode("overwrite").text(folder)
     with pytest.raises(Exception):
-        unseen_rows(batch, f"{scratch}/seen", 1, ["k"]).count()
+        upsert_buckets(batch, f"{scratch}/keyed", ("k",))
+    with pytest.raises(Exception):
+        read_buckets(spark, f"{scratch}/keyed").count()
     assert read_current(spark, f"{scratch}/table").count() == 1
