@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopflow.operators.incremental import GOLD_KEYS, changed_groups
 from shopflow.operators.sales import build_daily_sales
-from shopflow.streaming.sinks import null_safe_match
+from shopflow.sources.buckets import same_key
 
 
 def belongs_to(user: str, column: str = "user_id") -> Column:
@@ -37,6 +37,6 @@ def erase_from_sales(sales: DataFrame, silver: DataFrame, user: str) -> ErasedSa
     """
     lost = changed_groups(silver.where(belongs_to(user)))
     left = silver.where(~belongs_to(user))
-    changed = build_daily_sales(left.join(lost, null_safe_match(left, lost, GOLD_KEYS), "left_semi"))
-    untouched = sales.join(lost, null_safe_match(sales, lost, GOLD_KEYS), "left_anti")
+    changed = build_daily_sales(left.join(lost, same_key(left, lost, GOLD_KEYS), "left_semi"))
+    untouched = sales.join(lost, same_key(sales, lost, GOLD_KEYS), "left_anti")
     return ErasedSales(untouched.unionByName(changed), changed)

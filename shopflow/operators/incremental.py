@@ -15,7 +15,7 @@ from shopflow.operators.clean import dedupe_events, type_events
 from shopflow.operators.sales import build_daily_sales, filter_purchases
 from shopflow.plans.workspace import shared_root
 from shopflow.schemas import DEDUPE_KEYS, EVENT_FIELDS
-from shopflow.streaming.sinks import null_safe_match, upsert_rows
+from shopflow.sources.buckets import same_key, upsert_rows
 
 GOLD_KEYS = ("product_id", "event_date")
 
@@ -24,7 +24,7 @@ def new_first_events(seen_keys: DataFrame, raw: DataFrame, order_by: str = "inge
     """Raw records whose key is new: first per key within ``raw``, none seen before."""
     firsts = dedupe_events(raw.select(order_by, *EVENT_FIELDS), order_by=order_by)
     keys = seen_keys.select(*DEDUPE_KEYS)
-    return firsts.join(keys, null_safe_match(firsts, keys, DEDUPE_KEYS), "left_anti")
+    return firsts.join(keys, same_key(firsts, keys, DEDUPE_KEYS), "left_anti")
 
 
 def changed_groups(new_silver: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def changed_groups(new_silver: DataFrame) -> DataFrame:
 
 def refresh_gold(gold: DataFrame, silver: DataFrame, changed: DataFrame) -> DataFrame:
     """Recompute only the changed groups from all of silver and upsert them."""
-    rows = silver.join(changed, null_safe_match(silver, changed, GOLD_KEYS), "left_semi")
+    rows = silver.join(changed, same_key(silver, changed, GOLD_KEYS), "left_semi")
     return upsert_rows(gold, build_daily_sales(rows), GOLD_KEYS)
 
 

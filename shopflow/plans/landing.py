@@ -10,7 +10,7 @@ from shopflow.operators.clean import build_silver
 from shopflow.plans.workspace import prepare_session, read_table, run_folder
 from shopflow.plans.zone_jobs import silver_rows_sql
 from shopflow.sources import events as ev
-from shopflow.sources.zones import read_zone, write_zone
+from shopflow.sources.zones import publish_version, read_zone, write_zone
 
 # The hour range of a single silver run over landed data: one day of folders.
 HOURS_START = datetime(2026, 4, 10, 0, 0)
@@ -44,6 +44,21 @@ def build_silver_from_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_zone(spark, out)
 
 
+def discover_landed_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields and value types the landed lines really hold, so that a change of the feed shows."""
+    return ev.landed_fields(_lines(spark, tables_dir))
+
+
+def compact_landing_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge each hour's small objects into few files, without those delivered twice.
+
+    Readers see the old zone until the new one is complete.
+    """
+    kept = ev.without_repeated_objects(_lines(spark, tables_dir)).hint("rebalance", "folder")
+    zone = publish_version(spark, kept, run_folder(spark, "landing_zone"), partition_by=("folder",))
+    return zone.selectExpr("line_id", "CAST(folder AS string) AS folder", "line")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what these jobs return, over the source
 # tables registered as views under their names. Tests compare the jobs with it.
@@ -69,3 +84,20 @@ BRONZE_HOURS_SQL = (
 )
 
 SILVER_FROM_LANDED_SQL = silver_rows_sql(f"({BRONZE_LINES_SQL})", "line_id")
+
+LANDED_FIELDS_SQL = r"""
+WITH l AS (SELECT landed_at, regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '^\s+|\s+$', '', 'g') AS body FROM landed_lines),
+o AS (SELECT landed_at, body FROM l WHERE starts_with(body, '{') AND json_valid(body)),
+f AS (SELECT landed_at, e.key AS field, e.type FROM o, json_each(o.body) e)
+SELECT field, CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN 'object'
+         WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type,
+       count(*) AS lines, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+FROM f GROUP BY ALL
+"""
+
+COMPACTED_LINES_SQL = """
+WITH l AS (SELECT *, regexp_extract(object_key, '([0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2})/', 1) AS folder FROM landed_lines),
+o AS (SELECT object_key, folder, min(line_id) AS first, list(line ORDER BY line_id) AS lines FROM l GROUP BY object_key, folder),
+k AS (SELECT object_key FROM o QUALIFY row_number() OVER (PARTITION BY folder, lines ORDER BY first) = 1)
+SELECT line_id, folder, line FROM l WHERE object_key IN (SELECT object_key FROM k)
+"""

@@ -52,6 +52,12 @@ def same_key(left: DataFrame, right: DataFrame, keys: tuple[str, ...]) -> Column
     return match
 
 
+def upsert_rows(current: DataFrame, updates: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """``current`` with the rows of every key in ``updates`` replaced by the update."""
+    changed = updates.select(*keys)
+    return current.join(changed, same_key(current, changed, keys), "left_anti").unionByName(updates.select(*current.columns))
+
+
 def upsert_buckets(
     rows: DataFrame, root: str, keys: tuple[str, ...], deal_by: tuple[str, ...] | None = None, buckets: int = BUCKETS
 ) -> None:
@@ -63,23 +69,20 @@ def upsert_buckets(
     spark = rows.sparkSession
     stored, folders = bucket_folders(spark, root)
     buckets = stored or buckets
-    dealt = rows.withColumn("_bucket", F.pmod(F.xxhash64(*(deal_by or keys)), F.lit(buckets)).cast("int")).persist()
+    bucket = F.pmod(F.xxhash64(*(deal_by or keys)), F.lit(buckets)).cast("int")
+    changes = rows.persist()
     try:
-        touched = [row[0] for row in dealt.select("_bucket").distinct().collect()]
+        touched = [row[0] for row in changes.select(bucket).distinct().collect()]
         if not touched:
             return
-        table = dealt
-        old = [folders[bucket] for bucket in touched if bucket in folders]
+        table = changes
+        old = [folders[number] for number in touched if number in folders]
         if old:
-            current = spark.read.schema(rows.schema).parquet(*old)
-            changed = dealt.select(*keys)
-            kept = current.join(changed, same_key(current, changed, keys), "left_anti")
-            placed = F.pmod(F.xxhash64(*(deal_by or keys)), F.lit(buckets)).cast("int")
-            table = kept.withColumn("_bucket", placed).unionByName(dealt)
+            table = upsert_rows(spark.read.schema(rows.schema).parquet(*old), changes, keys)
         version = f"{root.rstrip('/')}/v={uuid.uuid4().hex}"
-        table.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(version)
+        table.withColumn("_bucket", bucket).hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(version)
     finally:
-        dealt.unpersist()
+        changes.unpersist()
     now = time.time_ns()
-    entries = [(now, buckets, bucket, f"{version}/_bucket={bucket}") for bucket in touched]
+    entries = [(now, buckets, number, f"{version}/_bucket={number}") for number in touched]
     spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").json(_log(root))

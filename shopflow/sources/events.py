@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -244,3 +244,35 @@ def landed_lines_in_hours(lines: DataFrame, start: datetime, end: datetime, key_
 def hour_folder(key_col: str = "object_key") -> Column:
     """The yyyy/MM/dd/HH folder part of an object key."""
     return F.regexp_extract(F.col(key_col), r"([0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2})/", 1)
+
+
+def landed_fields(lines: DataFrame) -> DataFrame:
+    """Each top-level field and JSON type that the landed objects hold, with the lines that do and when they landed.
+
+    ``lines`` has ``line`` and ``landed_at``. Names compare exactly; lines that are no object are left out.
+    """
+    objects = parse_lines(lines.select("landed_at", "line")).where("line_kind = 'object'")
+    values = objects.select("landed_at", F.parse_json("_body").alias("_all")).lateralJoin(
+        lines.sparkSession.tvf.variant_explode(F.col("_all").outer()))
+    kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    known = F.when(kind == "VOID", "null").when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind)).otherwise("number")
+    return values.groupBy(F.col("key").alias("field"), known.alias("json_type")).agg(
+        F.count(F.lit(1)).alias("lines"), F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("last_landed_at"))
+
+
+def without_repeated_objects(lines: DataFrame) -> DataFrame:
+    """``line_id``, ``folder`` and ``line`` of all landed objects but those delivered again.
+
+    An object repeats another if both have the same lines in the same order and the same hour folder; the one
+    with the smallest ``line_id`` stays. Objects are compared by two digests of their numbered lines, so no
+    object is put together in memory.
+    """
+    rows = lines.select("line_id", "object_key", hour_folder().alias("folder"), "line")
+    place = F.row_number().over(Window.partitionBy("object_key", "folder").orderBy("line_id"))
+    numbered = F.concat_ws(":", "_place", F.coalesce(F.concat(F.lit("="), "line"), F.lit("")))
+    digest = F.conv(F.substring(F.md5(numbered), 1, 15), 16, 10).cast("bigint")
+    objects = rows.withColumn("_place", place).groupBy("object_key", "folder").agg(
+        F.min("line_id").alias("_first"), F.count(F.lit(1)).alias("_lines"),
+        F.bit_xor(F.xxhash64("_place", "line")).alias("_a"), F.bit_xor(digest).alias("_b"))
+    kept = objects.groupBy("folder", "_lines", "_a", "_b").agg(F.min_by("object_key", "_first").alias("object_key"))
+    return rows.join(kept.select("folder", "object_key"), ["folder", "object_key"]).select("line_id", "folder", "line")

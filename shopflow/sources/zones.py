@@ -121,7 +121,7 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return row[0] if row else None
 
 
-def publish_version(spark: SparkSession, df: DataFrame, root: str, version: str | None = None) -> DataFrame:
+def publish_version(spark: SparkSession, df: DataFrame, root: str, version: str | None = None, partition_by=()) -> DataFrame:
     """Write ``df`` to a new version folder, then record it as the latest.
 
     Readers keep seeing the previous version until the write has succeeded.
@@ -131,7 +131,7 @@ def publish_version(spark: SparkSession, df: DataFrame, root: str, version: str
     """
     version = version or uuid.uuid4().hex
     folder = f"{root.rstrip('/')}/v={version}"
-    df.write.mode("overwrite").parquet(folder)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
     entry = spark.createDataFrame([(time.time_ns(), folder)], VERSION_LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").json(_version_log(root))
     return spark.read.parquet(folder)
