@@ -6,7 +6,7 @@ import math
 import os
 from collections import Counter
 
-TABLES = ["shop_events", "landed_lines", "inventory", "stock_counts", "reco_requests", "model_replies"]
+TABLES = ["shop_events", "landed_lines", "inventory", "stock_counts", "reco_requests", "model_replies", "past_interactions"]
 
 
 def norm(v):
