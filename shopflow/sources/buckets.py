@@ -70,7 +70,8 @@ def upsert_buckets(
     stored, folders = bucket_folders(spark, root)
     buckets = stored or buckets
     bucket = F.pmod(F.xxhash64(*(deal_by or keys)), F.lit(buckets)).cast("int")
-    changes = rows.persist()
+    # Spark can't cache a micro-batch that its state left sorted; dealing the rows anew ends that order.
+    changes = rows.repartition(bucket).persist()
     try:
         touched = [row[0] for row in changes.select(bucket).distinct().collect()]
         if not touched:
