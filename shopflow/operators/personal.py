@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.operators.similarity import item_similarity, top_similar
+from shopflow.operators.similarity import item_similarity, items_by_popularity, top_similar
 from shopflow.plans.workspace import shared_root
 
 NEIGHBOURS = 100
@@ -46,16 +46,8 @@ def best_items(scores: DataFrame, items: int) -> DataFrame:
 
 
 def places_by_popularity(train: DataFrame) -> DataFrame:
-    """``item_id, place``: items numbered from 1 by falling number of users, ties by item id.
-
-    Each partition of the sorted items numbers its own rows and starts where the one before ends.
-    """
-    counted = train.groupBy("item_id").agg(F.count("*").alias("users")).orderBy(F.desc("users"), "item_id")
-    rows = counted.select("item_id", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row")).checkpoint()
-    parts = rows.groupBy("part").agg(F.min("row").alias("first"), F.count("*").alias("rows"))
-    before = F.sum("rows").over(Window.orderBy("part")) - F.col("rows")
-    return rows.join(parts.select("part", "first", before.alias("before")), "part").select(
-        "item_id", (F.col("row") - F.col("first") + F.col("before") + 1).alias("place"))
+    """``item_id, place``: items numbered from 1 by falling number of users, ties by item id."""
+    return items_by_popularity(train.select(F.col("item_id").alias("item"))).select(F.col("item").alias("item_id"), "place")
 
 
 def suggest_popular(train: DataFrame, users: DataFrame, places: DataFrame, items: int) -> DataFrame:

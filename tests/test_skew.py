@@ -1,10 +1,11 @@
 """Hot keys: a group of resent copies holding a third of all rows, and a
-crawler account with far more items than the per-user cap. Rows are made up."""
+crawler account with far more items than any shopper. Rows are made up."""
 
 from pyspark.sql import functions as F
 
 from shopflow.operators.clean import build_silver
 from shopflow.operators.similarity import user_items, item_similarity
+from shopflow.plans import recommending
 from shopflow.schemas import EVENT_FIELDS
 
 
@@ -41,6 +42,25 @@ def test_all_items_of_a_crawler_count_by_default(spark):
     assert item_similarity(inter).count() == 800 * 799
 
 
+def test_every_item_of_a_crawler_is_in_the_published_similarities(spark, scratch):
+    feed = spark.range(600).select(
+        F.col("id").alias("ingest_seq"), F.current_timestamp().alias("arrival_ts"), F.lit("crawler").alias("user_id"),
+        F.format_string("i%d", "id").alias("product_id"), F.lit("view").alias("event_type"),
+        F.lit("2026-03-01 10:00:00.000001").alias("timestamp"), *[F.lit("x").alias(c) for c in EVENT_FIELDS[4:]])
+    feed.write.parquet(f"{scratch}/shop_events.parquet")
+    assert recommending.item_similarity(spark, scratch).count() == 600 * 599
+
+
+def test_pairs_are_counted_at_the_rarer_item(spark):
+    rows = [(f"u{n}", item) for n in range(6) for item in ("all", f"i{n % 3}", f"j{n}")]
+    pairs = item_similarity(spark.createDataFrame(rows, "USER_ID string, ITEM_ID string"))
+    found = {(r.item_id, r.similar_item_id): (r.co_users, r.n_i, r.n_j) for r in pairs.collect()}
+    assert len(found) == 2 * (3 + 6 + 6)
+    assert found["all", "i0"] == (2, 6, 2) and found["i0", "all"] == (2, 2, 6) and found["j5", "i2"] == (1, 1, 2)
+    # Both directions come from one count of the pairs.
+    assert "Union" not in _plan(pairs)
+
+
 def test_crawler_history_can_be_limited(spark):
     rows = [("crawler", f"i{n}", "view", 1000 + n) for n in range(800)]
     rows += [(f"u{n}", f"i{n % 5}", "view", 5) for n in range(50)]
