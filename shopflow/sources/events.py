@@ -56,7 +56,8 @@ def write_bronze(raw: DataFrame, path: str, arrival: str = "arrival_ts", order_b
     NULL fields are left out of the JSON object, so they read back as NULL.
     Rows are rebalanced by arrival hour before the write, so each hour folder
     gets few, well-sized files; adaptive execution splits a very busy hour
-    over several tasks instead of one.
+    over several tasks instead of one. JSON lines repeat their field names, so files are
+    compressed.
     """
     cols = [order_by] + list(EVENT_FIELDS)
     out = with_arrival_partitions(raw, arrival).select(
@@ -69,7 +70,7 @@ def write_bronze(raw: DataFrame, path: str, arrival: str = "arrival_ts", order_b
         .hint("rebalance", *ARRIVAL_PARTITIONS)
         .write.mode("append")
         .partitionBy(*ARRIVAL_PARTITIONS)
-        .option("compression", "none")
+        .option("compression", "gzip")
         .json(path)
     )
 

@@ -2,9 +2,11 @@
 versioned publishing and the gold-parts reader. Text values are made up for
 the tests and deliberately awkward."""
 
+import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopflow.sources import events as ev
 from shopflow.sources import zones as zn
@@ -49,6 +51,15 @@ def test_bronze_round_trip_keeps_text(spark, scratch):
     assert os.path.isdir(f"{scratch}/bronze/ingest_date=2026-03-01/ingest_hour=10")
 
 
+def test_bronze_takes_little_more_space_than_its_values(spark, scratch):
+    texts = [F.lit("x").alias(name) for name in ev.EVENT_FIELDS]
+    rows = spark.range(10_000).select(F.col("id").alias("ingest_seq"), F.lit("2026-03-01 10:15:00").alias("arrival_ts"), *texts)
+    ev.write_bronze(rows, f"{scratch}/bronze")
+    files = glob.glob(f"{scratch}/bronze/*/*/part-*")
+    assert sum(os.path.getsize(f) for f in files) < 10_000 * 20
+    assert ev.read_bronze(spark, f"{scratch}/bronze").where("category = 'x'").count() == 10_000
+
+
 def test_bronze_hours_prunes_partitions(spark, scratch):
     rows = [(n, f"2026-03-01 {h:02d}:30:00", "u", "7", "view", None, None, None, None, None, None)
             for n, h in enumerate(range(0, 24))]
