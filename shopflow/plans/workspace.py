@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+
 
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Session settings the jobs rely on.
@@ -24,8 +26,12 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     must be UTC for text to parse to the right instant. Adaptive execution
     re-plans joins and shuffle partition counts from runtime sizes: a join
     side is broadcast only after its measured size is below the threshold. JSON
-    documents that repeat a key are valid; the last value counts.
+    documents that repeat a key are valid; the last value counts. Deduplication
+    sorts the events a task reads, and in memory these take about fourteen times their size
+    in the file, so tasks read 32 MB at most unless the session chose a size.
     """
+    if spark.conf.get(SCAN_BYTES, None) is None:
+        spark.conf.set(SCAN_BYTES, "32m")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
