@@ -33,11 +33,14 @@ def use_disk_backed_state(spark) -> None:
     checkpoints) unless the session already chose a state store: aggregation
     state without a watermark grows with the number of groups, more than
     executor memory should hold. A query keeps the provider it started with.
+    Rows are not counted in the state, as that takes one more lookup for each
+    row written.
     """
     current = spark.conf.get(STATE_PROVIDER, None)
     if current is None or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def _start(writer, trigger: dict | None) -> StreamingQuery:

@@ -32,6 +32,17 @@ def test_stream_silver_equals_batch_silver(spark, small, scratch):
     assert streamed.exceptAll(batch).count() == 0
 
 
+def test_state_takes_no_extra_lookup_to_count_its_rows(spark, small, scratch):
+    feed = read_table(spark, small, "shop_events").select("ingest_seq", *EVENT_FIELDS)
+    feed.limit(50).write.parquet(f"{scratch}/source")
+    stream = spark.readStream.schema(feed.schema).parquet(f"{scratch}/source")
+    query = jobs.stream_build_silver(stream, f"{scratch}/silver", f"{scratch}/cp")
+    query.awaitTermination()
+    states = [state for progress in query.recentProgress for state in progress["stateOperators"]]
+    assert sum(state["numRowsUpdated"] for state in states) > 0
+    assert all(state["numRowsTotal"] <= 0 for state in states)
+
+
 def test_stream_bronze_lands_each_record_once(spark, small, scratch):
     feed = read_table(spark, small, "shop_events")
     _feed_in_two_halves(spark, feed, "ingest_seq", scratch,
