@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.operators.similarity import item_similarity, items_by_popularity, top_similar
+from shopflow.operators.similarity import item_similarity, items_by_popularity, top_similar, with_places
 from shopflow.plans.workspace import shared_root
 
 NEIGHBOURS = 100
@@ -67,11 +67,23 @@ def suggest_items(train: DataFrame, items: int = 5, neighbours: int = NEIGHBOURS
     Each known item votes for its ``neighbours`` most similar ones. Where the votes lead to fewer items than asked for, popular ones follow, with
     negative scores. A user who has nearly everything gets what is left.
     """
-    shared_root(train.sparkSession)
+    spark = train.sparkSession
+    shared_root(spark)
     pairs = train.select(F.col("user_id").alias("USER_ID"), F.col("item_id").alias("ITEM_ID"))
     similar = top_similar(item_similarity(pairs), neighbours).select("item_id", "similar_item_id", "score")
-    votes = train.join(similar, "item_id").groupBy("user_id", F.col("similar_item_id").alias("item_id")).agg(F.sum("score").alias("score"))
-    liked = best_items(votes.join(train, ["user_id", "item_id"], "left_anti"), items).checkpoint()
+    # Votes are by far the most rows. Each known item sends its own in one row, as numbers in the order of the ids, and takes part
+    # itself without a score, which marks it as known.
+    known = train.groupBy(F.col("item_id").alias("item")).agg(F.count("*").alias("users"))
+    numbers = with_places(known, F.asc("item")).select(F.col("item").alias("similar_item_id"), "place").checkpoint()
+    itself = numbers.select(F.col("similar_item_id").alias("item_id"), "similar_item_id", F.lit(None).cast("double").alias("score"))
+    lists = similar.unionByName(itself).join(numbers, "similar_item_id").groupBy("item_id").agg(F.collect_list(F.struct("place", "score")).alias("near"))
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = train.join(lists, "item_id").select("user_id", F.col("near.place").alias("place"), F.col("near.score").alias("score")).repartition(width, "user_id")
+    votes = dealt.select("user_id", F.inline(F.arrays_zip("place", "score"))).groupBy("user_id", "place").agg(
+        F.sum("score").alias("score"), F.count_if(F.col("score").isNull()).alias("known"))
+    new = votes.where("known = 0").select("user_id", F.col("place").alias("item_id"), "score")
+    best = best_items(new, items).withColumnRenamed("item_id", "place").join(numbers, "place")
+    liked = best.select("user_id", F.col("similar_item_id").alias("item_id"), "score", "rank").checkpoint()
     served = liked.groupBy("user_id").agg(F.count("*").alias("found")).where(F.col("found") >= items)
     short = train.select("user_id").distinct().join(served, "user_id", "left_anti")
     # Popular items may be among those already suggested, so as many more are looked up.

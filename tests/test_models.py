@@ -1,6 +1,7 @@
 """Learned suggestions and demand: hand-made cases, and accuracy on held-out data."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,3 +87,14 @@ def test_demand_model_beats_the_mean(spark, data_root, scratch):
     quality = spark.read.parquet(f"{scratch}/run/evaluation").first()
     assert quality.products >= 100 and quality.model_error <= 0.97 * quality.mean_error
     assert abs(quality.predicted_units / quality.sold_units - 1) <= 0.2
+
+
+def test_votes_reach_a_shopper_in_one_row_for_each_known_item(spark, monkeypatch):
+    # Made-up shoppers. Votes dealt by user and item would each take a row with both ids in the shuffle.
+    train = spark.createDataFrame([(u, i) for u, items in (("x", "ab"), ("y", "bc"), ("z", "cd")) for i in items], "user_id string, item_id string")
+    ranked, best_items = [], personal.best_items
+    monkeypatch.setattr(personal, "best_items", lambda scores, items: ranked.append(scores) or best_items(scores, items))
+    personal.suggest_items(train, items=2)
+    plan = ranked[0]._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(user_id#\d+, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\(user_id#\d+, [a-z]", plan)
