@@ -21,12 +21,17 @@ from shopflow.operators.similarity import user_items
 from shopflow.plans.workspace import shared_root
 
 
-def minhash_signatures(edges: DataFrame, num_hashes: int = 32) -> DataFrame:
-    """One row per (item, hash index, min hash of its users), plus n = users of the item."""
+def item_signatures(edges: DataFrame, num_hashes: int = 32) -> DataFrame:
+    """One row per item: ``item``, its number of users ``n`` and ``signature``, the min hash ``v`` of its users by hash index ``k``."""
     mins = [F.min(F.xxhash64(F.col("user"), F.lit(k))).alias(f"h{k}") for k in range(num_hashes)]
     per_item = edges.groupBy("item").agg(F.count(F.lit(1)).alias("n"), *mins)
     values = F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"h{k}").alias("v")) for k in range(num_hashes)])
-    return per_item.select("item", "n", F.explode(values).alias("s")).select("item", "n", "s.k", "s.v")
+    return per_item.select("item", "n", values.alias("signature"))
+
+
+def minhash_signatures(edges: DataFrame, num_hashes: int = 32) -> DataFrame:
+    """One row per (item, hash index, min hash of its users), plus n = users of the item."""
+    return item_signatures(edges, num_hashes).select("item", "n", F.inline("signature"))
 
 
 def approx_item_similarity(
@@ -37,14 +42,22 @@ def approx_item_similarity(
     Output: item_id, similar_item_id, jaccard (estimated), co_users (estimated,
     rounded), n_i, n_j (exact) and score, the cosine co_users / sqrt(n_i * n_j).
     """
-    shared_root(inter.sparkSession)
-    sig = minhash_signatures(user_items(inter, max_items_per_user), num_hashes).checkpoint()
-    a, b = sig.alias("a"), sig.alias("b")
-    agree = (
-        a.join(b, (F.col("a.k") == F.col("b.k")) & (F.col("a.v") == F.col("b.v")) & (F.col("a.item") < F.col("b.item")))
-        .groupBy(F.col("a.item").alias("i"), F.col("b.item").alias("j"), F.col("a.n").alias("n_i"), F.col("b.n").alias("n_j"))
+    spark = inter.sparkSession
+    shared_root(spark)
+    signatures = item_signatures(user_items(inter, max_items_per_user), num_hashes).where("item IS NOT NULL")
+    items = signatures.withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    # Signatures are short but agree in many pairs, so they are dealt as wide as the session's shuffles, and pairs are counted by number.
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    values = items.select("id", F.inline("signature")).repartition(width, "k", "v")
+    a, b = values.alias("a"), values.alias("b")
+    counted = (
+        a.join(b, (F.col("a.k") == F.col("b.k")) & (F.col("a.v") == F.col("b.v")) & (F.col("a.id") < F.col("b.id")))
+        .groupBy(F.col("a.id").alias("id_i"), F.col("b.id").alias("id_j"))
         .agg(F.count(F.lit(1)).alias("agree"))
     )
+    first = items.select(F.col("id").alias("id_i"), F.col("item").alias("i"), F.col("n").alias("n_i"))
+    second = items.select(F.col("id").alias("id_j"), F.col("item").alias("j"), F.col("n").alias("n_j"))
+    agree = counted.join(first, "id_i").join(second, "id_j")
     jaccard = F.col("agree") / F.lit(float(num_hashes))
     co = F.round(jaccard / (1 + jaccard) * (F.col("n_i") + F.col("n_j"))).cast("bigint")
     est = agree.select("i", "j", "n_i", "n_j", jaccard.alias("jaccard"), co.alias("co_users"))
