@@ -13,8 +13,10 @@ task; the others are joined to the texts that hold them.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -37,6 +39,8 @@ DISCOUNT = 0.75
 LEAST_GAIN = 8.0
 COMMON_RUNS = 1 << 21
 MERGE_WORDS = 3 << 20
+# How many words of the corpus give the runs that one task counts at a time.
+PART_WORDS = 4 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -83,11 +87,49 @@ def _gathered(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(held, axis=-1)
 
 
-def _count_runs(texts: DataFrame, size: int, repeated: Members, known: Members) -> DataFrame:
+class _Numbered(NamedTuple):
+    """The most frequent runs of one length as sorted keys, and whether these are all that matter."""
+
+    keys: np.ndarray
+    all: bool
+
+
+def _numbered(runs: DataFrame) -> _Numbered:
+    """``runs`` has ``key, count``."""
+    least, left_out = _least_common(runs)
+    keys = runs.where(F.col("count") >= least).select("key").toArrow().column("key").to_numpy().view(np.uint64)
+    return _Numbered(np.sort(keys), not left_out)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Integers as compressed bytes, all first bytes before all second ones, as small values share their upper bytes."""
+    return pa.compress(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, count: int) -> np.ndarray:
+    planes = pa.decompress(packed, count * 8, codec="zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(8, count).T.copy().view("<i8")[:, 0]
+
+
+def _summed(columns: list[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Different rows of integer columns in ascending order, with their summed counts."""
+    order = np.lexsort(columns[::-1]) if len(columns) > 1 else np.argsort(columns[0])
+    columns = [c[order] for c in columns]
+    first = np.flatnonzero(np.any([np.diff(c, prepend=c[:1] + 1) != 0 for c in columns], axis=0))
+    return [c[first] for c in columns], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
+
+
+def _count_runs(texts: DataFrame, size: int, seen: DataFrame, runs: DataFrame, parts: int) -> DataFrame:
     """``state, tail, count`` of the runs of ``size`` words that repeat: keys without the last and the first word.
 
-    ``repeated`` has the runs that may be states, ``known`` those that follow a state kept before.
+    ``seen`` has the runs that may be states, ``runs`` those that follow a state kept before. Nearly all runs of words
+    consist of two frequent ones. These are numbered, and a task sends the numbers of all its runs for one of ``parts``
+    sorted and as differences, in about three bytes a run. Keys that are not numbered are sent whole.
     """
+    repeated, known, states, tails = Members(seen, "key"), Members(runs, "key"), _numbered(seen), _numbered(runs)
+    # State s and tail t go to part (s + t) % parts, so neither a frequent state nor a frequent tail fills one part.
+    width = len(tails.keys) // parts + 1
+
     def pairs(chunk: Words) -> np.ndarray:
         keys, _, age = with_ends(chunk)
         for _ in range(size - 2):
@@ -96,19 +138,46 @@ def _count_runs(texts: DataFrame, size: int, repeated: Members, known: Members)
         kept = repeated.may_hold(keys[:-1]) & known.may_hold(keys[1:]) & (age[size - 1 :] >= size - 1)
         return np.stack([keys[:-1][kept], keys[1:][kept]])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for both in _gathered(pairs(chunk) for batch in batches for chunk in words(batch.column(0), lower=True)):
-            # One row for each state with all that follows it takes half the space of a row for each run.
-            _, first, counts = np.unique(joined(*both), return_index=True, return_counts=True)
-            first, counts = (x[np.argsort(both[0, first], kind="stable")] for x in (first, counts))
-            states, starts = np.unique(both[0, first], return_index=True)
-            offsets = pa.array(np.append(starts, len(first)), pa.int32())
-            lists = [pa.ListArray.from_arrays(offsets, x) for x in (pa.array(both[1, first].view(np.int64)), pa.array(counts, pa.int32()))]
-            yield pa.record_batch([pa.array(states.view(np.int64)), *lists], ["state", "tail", "count"])
-
-    dealt = texts.mapInArrow(run, "state long, tail array<long>, count array<int>").repartition("state")
-    counted = dealt.select("state", F.inline(F.arrays_zip("tail", "count"))).groupBy("state", "tail").agg(F.sum("count").alias("count"))
-    return counted.where(F.col("count") >= LEAST_COUNT)
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first, last in _gathered(pairs(chunk) for batch in batches for chunk in words(batch.column(0), lower=True)):
+            (state, has_state), (tail, has_tail) = find(states.keys, first), find(tails.keys, last)
+            short = has_state & has_tail
+            state, tail = state[short], tail[short]
+            codes, counts = np.unique(((state + tail) % parts * len(states.keys) + state) * width + tail // parts, return_counts=True)
+            whole = ~short & (has_state | (not states.all)) & (has_tail | (not tails.all))
+            first, last = first[whole].view(np.int64), last[whole].view(np.int64)
+            (part, first, last), more = _summed([(joined(first.view(np.uint64), last.view(np.uint64)) % np.uint64(parts)).view(np.int64), first, last],
+                                                np.ones(len(first), np.int64))
+            span = len(states.keys) * width
+            ends, more_ends = np.searchsorted(codes, np.arange(parts + 1) * span), np.searchsorted(part, np.arange(parts + 1))
+            rows = []
+            for p in range(parts):
+                a, b, c, d = ends[p], ends[p + 1], more_ends[p], more_ends[p + 1]
+                if a < b or c < d:
+                    rows.append((p, b - a, _pack(np.diff(codes[a:b] - p * span, prepend=0)), _pack(counts[a:b]),
+                                 d - c, _pack(first[c:d]), _pack(last[c:d]), _pack(more[c:d])))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows, strict=True), packed, strict=True)], schema=packed)
+
+    def count(table: pa.Table) -> pa.Table:
+        part = table.column("part")[0].as_py()
+        held = [np.concatenate([_unpack(r[name], r[size]) for r in table.select([size, name]).to_pylist()]) for size, name in (
+            ("short", "steps"), ("short", "counts"), ("whole", "states"), ("whole", "tails"), ("whole", "more"))]
+        starts = np.cumsum([0, *table.column("short").to_pylist()])
+        codes = np.concatenate([np.cumsum(held[0][a:b]) for a, b in itertools.pairwise(starts)])
+        (codes,), counts = _summed([codes], held[1])
+        codes, counts = codes[counts >= LEAST_COUNT], counts[counts >= LEAST_COUNT]
+        state, rest = codes // width, codes % width
+        (first, last), more = _summed(held[2:4], held[4])
+        often = more >= LEAST_COUNT
+        columns = ([states.keys[state].view(np.int64), first[often]],
+                   [tails.keys[rest * parts + (part - state) % parts].view(np.int64), last[often]], [counts, more[often]])
+        return pa.table([np.concatenate(c) for c in columns], ["state", "tail", "count"])
+
+    packed = pa.schema([("part", pa.int32()), ("short", pa.int32()), ("steps", pa.binary()), ("counts", pa.binary()),
+                        ("whole", pa.int32()), ("states", pa.binary()), ("tails", pa.binary()), ("more", pa.binary())])
+    sent = texts.mapInArrow(send, "part int, short int, steps binary, counts binary, whole int, states binary, tails binary, more binary")
+    return sent.groupBy("part").applyInArrow(count, "state long, tail long, count long")
 
 
 @F.pandas_udf(T.LongType())
@@ -119,19 +188,20 @@ def _joined_key(state: pd.Series, tail: pd.Series) -> pd.Series:
 def fit_suffix_tree(texts: DataFrame, depth: int = DEPTH) -> tuple[DataFrame, int, int]:
     """Learn from all rows of ``text``, with states of up to ``depth`` words.
 
-    Returns the tree, the number of words and that of different ones. The tree has ``key, count, single, value``:
-    what a run adds to the log10 probability of a text, and for single words also what it adds without states.
+    Returns the tree, the number of words and that of different ones. The tree has ``key, count, single, value, size``:
+    what a run of ``size`` words adds to the log10 probability of a text, and for single words also what it adds without states.
     A run can have two rows, one as a follower and one as a state.
     """
     counted = _count_words(texts).checkpoint()
     total, distinct = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     single = F.log10(F.col("count") + 1)
-    parts = [counted.select("key", "count", single.alias("single"), single.alias("value"))]
+    parts = [counted.select("key", "count", single.alias("single"), single.alias("value"), F.lit(1).alias("size"))]
     # ``seen`` are the runs that may be states, ``runs`` those that follow a kept state, with their chance in it.
     seen = counted.where(F.col("count") >= LEAST_STATE)
-    runs = counted.where(F.col("count") >= LEAST_COUNT).select("key", ((F.col("count") + 1) / (total + distinct + 1)).alias("chance"))
+    runs = counted.where(F.col("count") >= LEAST_COUNT).select(
+        "key", "count", ((F.col("count") + 1) / (total + distinct + 1)).alias("chance"))
     for size in range(2, depth + 2):
-        pairs = _count_runs(texts, size, Members(seen, "key"), Members(runs, "key"))
+        pairs = _count_runs(texts, size, seen, runs, total // PART_WORDS + 1)
         pairs = pairs.join(runs.select(F.col("key").alias("tail"), F.col("chance").alias("before")), "tail").checkpoint()
         given = pairs.groupBy(F.col("state").alias("key")).agg(F.sum(F.col("count") - DISCOUNT).alias("given"), F.sum("count").alias("followed"))
         states = seen.join(given, "key").select(
@@ -146,22 +216,22 @@ def fit_suffix_tree(texts: DataFrame, depth: int = DEPTH) -> tuple[DataFrame, in
         if size <= depth:
             seen = pairs.where(F.col("count") >= LEAST_STATE).select(_joined_key("state", "tail").alias("key"), "count").checkpoint()
         none = F.lit(None).cast("double").alias("single")
-        parts.append(kept.select(F.col("state").alias("key"), F.col("total").alias("count"), none, F.log10("passed_on").alias("value")))
-        parts.append(runs.select("key", "count", none, F.log10(F.col("chance") / F.col("passed")).alias("value")))
+        parts.append(kept.select(F.col("state").alias("key"), F.col("total").alias("count"), none, F.log10("passed_on").alias("value"), F.lit(size - 1).alias("size")))
+        parts.append(runs.select("key", "count", none, F.log10(F.col("chance") / F.col("passed")).alias("value"), F.lit(size).alias("size")))
     return reduce(DataFrame.unionByName, parts), total, distinct
 
 
-def _least_common(tree: DataFrame) -> int:
-    """The count from which on at most ``COMMON_RUNS`` rows of a tree are left."""
+def _least_common(runs: DataFrame) -> tuple[int, bool]:
+    """The count from which on at most ``COMMON_RUNS`` rows are left, and whether that leaves any out."""
     held = F.least("count", F.lit(1 << 16)).alias("count")
-    sizes = sorted(tree.groupBy(held).agg(F.count("*").alias("rows")).collect(), reverse=True)
+    sizes = sorted(runs.groupBy(held).agg(F.count("*").alias("rows")).collect(), reverse=True)
     left, least = COMMON_RUNS, (1 << 16) + 1
     for row in sizes:
         left -= row.rows
         if left < 0:
-            break
+            return least, True
         least = row["count"]
-    return least
+    return least, False
 
 
 def score_texts(docs: DataFrame, trains: Column, depth: int = DEPTH) -> DataFrame:
@@ -175,14 +245,14 @@ def score_texts(docs: DataFrame, trains: Column, depth: int = DEPTH) -> DataFram
     shared_root(docs.sparkSession)
     tree, total, distinct = fit_suffix_tree(docs.where(trains).select("text"), depth)
     unseen = -float(np.log10(total + distinct + 1))
-    least = _least_common(tree)
-    held = tree.where(F.col("count") >= least).select("key", "single", "value").toArrow()
-    common, at = np.unique(held.column("key").to_numpy().view(np.uint64), return_inverse=True)
-    singles = held.column("single").to_numpy()
+    least, _ = _least_common(tree)
+    frequent = tree.where(F.col("count") >= least).select("key", "single", "value").toArrow()
+    common, at = np.unique(frequent.column("key").to_numpy().view(np.uint64), return_inverse=True)
+    singles = frequent.column("single").to_numpy()
     base_of = np.bincount(at, np.nan_to_num(singles), len(common))
-    value_of = np.bincount(at, held.column("value").to_numpy(), len(common))
+    value_of = np.bincount(at, frequent.column("value").to_numpy(), len(common))
     others = tree.where(F.col("count") < least)
-    members = Members(tree, "key")
+    members = [Members(tree.where(F.col("size") == size), "key") for size in range(1, depth + 2)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,7 +266,9 @@ def score_texts(docs: DataFrame, trains: Column, depth: int = DEPTH) -> DataFram
                 for size in range(1, depth + 2):
                     if size > 1:
                         keys = joined(keys[:-1], keys[1:])
-                    may = np.flatnonzero(members.may_hold(keys) & (age[size - 1 :] >= size - 1))
+                    # A run is only in the tree if it is there without its first word.
+                    held = members[size - 1].may_hold(keys) & (age[size - 1 :] >= size - 1) & (held[1:] if size > 1 else True)
+                    may = np.flatnonzero(held)
                     place, found = find(common, keys[may])
                     owner = text[size - 1 :][may]
                     score += np.bincount(owner[found], value_of[place[found]], texts)
