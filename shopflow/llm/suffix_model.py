@@ -8,7 +8,7 @@ ones. Texts are scored in the deepest state that their last words reach.
 
 The tree grows with the corpus, so it is a table: each run of words has the logarithm by which it changes a
 text's probability, and a text's score is the sum over its runs. The most frequent runs are sent to every
-task; the others are joined to the texts that hold them.
+task; the others are looked up in parts, to which the texts send their runs.
 """
 
 from __future__ import annotations
@@ -39,8 +39,9 @@ DISCOUNT = 0.75
 LEAST_GAIN = 8.0
 COMMON_RUNS = 1 << 21
 MERGE_WORDS = 3 << 20
-# How many words of the corpus give the runs that one task counts at a time.
+# How many words of the corpus give the runs that one task counts at a time, and how many bytes of text those it scores.
 PART_WORDS = 4 << 20
+PART_BYTES = 64 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -234,6 +235,36 @@ def _least_common(runs: DataFrame) -> tuple[int, bool]:
     return least, False
 
 
+def _part(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Which of ``parts`` equal ranges of 64-bit keys each key is in."""
+    return (keys >> np.uint64(33)) * np.uint64(parts) >> np.uint64(31)
+
+
+def _packed_runs(keys: np.ndarray, texts: np.ndarray, parts: int) -> list[dict]:
+    """Runs of some texts for each part that has any, in ascending order of their keys and packed."""
+    order = np.argsort(keys)
+    keys, texts = keys[order], texts[order]
+    ends = np.searchsorted(_part(keys, parts), np.arange(parts + 1, dtype=np.uint64))
+    return [{"part": p, "runs": b - a, "steps": _pack(np.diff(keys[a:b], prepend=np.uint64(0)).view(np.int64)), "texts": _pack(texts[a:b])}
+            for p, (a, b) in enumerate(itertools.pairwise(ends.tolist())) if a < b]
+
+
+def _score_runs(sent: pa.Table, tree: pa.Table) -> pa.Table:
+    """What the runs of one part add to each text that has them."""
+    known, at = np.unique(tree.column("key").to_numpy().view(np.uint64), return_inverse=True)
+    single = tree.column("single").to_numpy()
+    sums = [np.bincount(at, x, len(known)) for x in (~np.isnan(single), np.nan_to_num(single), tree.column("value").to_numpy())]
+    rows, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for row, runs, steps, texts in zip(*(sent.column(c).to_pylist() for c in ("row", "runs", "steps", "texts")), strict=True):
+        place, found = find(known, np.cumsum(_unpack(steps, runs).view(np.uint64), dtype=np.uint64))
+        rows.append(row + _unpack(texts, runs)[found])
+        places.append(place[found])
+    rows, owner = np.unique(np.concatenate(rows), return_inverse=True)
+    found, base, score = (np.bincount(owner, x[np.concatenate(places)], len(rows)) for x in sums)
+    # Without any run that is known, all sums are empty and would be integers.
+    return pa.table([rows, found.astype(np.int64), base.astype(float), score.astype(float)], ["row", "found", "more_base", "more"])
+
+
 def score_texts(docs: DataFrame, trains: Column, depth: int = DEPTH) -> DataFrame:
     """Log10 probability of every text, by single words (``base_score``) and by the suffix tree (``score``).
 
@@ -252,6 +283,7 @@ def score_texts(docs: DataFrame, trains: Column, depth: int = DEPTH) -> DataFram
     base_of = np.bincount(at, np.nan_to_num(singles), len(common))
     value_of = np.bincount(at, frequent.column("value").to_numpy(), len(common))
     others = tree.where(F.col("count") < least)
+    parts = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
     members = [Members(tree.where(F.col("size") == size), "key") for size in range(1, depth + 2)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,22 +309,29 @@ def score_texts(docs: DataFrame, trains: Column, depth: int = DEPTH) -> DataFram
                         base += np.bincount(owner[found], base_of[place[found]], texts)
                     rest.append((owner[~found], keys[may[~found]]))
                 owner, keys = (np.concatenate(x) for x in zip(*rest, strict=True))
-                made.append((sizes, known, base, score, np.bincount(owner, minlength=texts)))
-                rare.append(keys[np.argsort(owner, kind="stable")].view(np.int64))
-            *numbers, lengths = (np.concatenate(x) for x in zip(*made, strict=True)) if made else [[]] * 5
-            offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rare) if rare else [], pa.int64()))
+                made.append((sizes, known, base, score))
+                rare.append((keys, chunk.first + owner))
+            if not made:
+                continue
+            numbers = (np.concatenate(x) for x in zip(*made, strict=True))
+            # The first text of a batch carries the runs of all.
+            runs = [_packed_runs(*(np.concatenate(x) for x in zip(*rare, strict=True)), parts), *[[]] * (batch.num_rows - 1)]
             columns = [batch.column(name) for name in kept]
-            yield pa.record_batch([*columns, *(pa.array(m, t) for m, t in zip(numbers, types, strict=True)), lists], schema.names)
+            yield pa.record_batch([*columns, *(pa.array(m, t) for m, t in zip(numbers, types, strict=True)), pa.array(runs, rare_type)], schema.names)
 
     kept = [c for c in docs.columns if c != "text"]
     types = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
+    rare_type = pa.list_(pa.struct([("part", pa.int32()), ("runs", pa.int32()), ("steps", pa.binary()), ("texts", pa.binary())]))
     whole, real = F.lit(0).cast("long"), F.lit(0.0)
-    schema = docs.select(*kept, whole.alias("n_tokens"), whole.alias("common"), real.alias("base"), real.alias("tree"), F.array(whole).alias("rare")).schema
-    # Rows are numbered once and stored, as ids may be missing or repeat.
+    no_runs = F.lit(None).cast("array<struct<part:int,runs:int,steps:binary,texts:binary>>")
+    schema = docs.select(*kept, whole.alias("n_tokens"), whole.alias("common"), real.alias("base"), real.alias("tree"), no_runs.alias("rare")).schema
+    # Rows are numbered once and stored, as ids may be missing or repeat. Texts of one batch have consecutive numbers.
     scored = docs.select(*kept, "text").mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    joined_runs = scored.select("row", F.explode("rare").alias("key")).join(others.select("key", "single", "value").hint("shuffle_hash"), "key")
-    rest = joined_runs.groupBy("row").agg(F.count("single").alias("found"), F.sum("single").alias("more_base"), F.sum("value").alias("more"))
+    sent = scored.select("row", F.inline("rare")).groupBy("part")
+    part = F.shiftright(F.shiftrightunsigned("key", 33) * parts, 31).cast("int")
+    added = sent.cogroup(others.select(part.alias("part"), "key", "single", "value").groupBy("part")).applyInArrow(
+        _score_runs, "row long, found long, more_base double, more double")
+    rest = added.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("found", "more_base", "more")))
     return scored.drop("rare").join(rest, "row", "left").select(
         *kept, "n_tokens", (F.col("common") + F.coalesce("found", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"), (F.col("tree") + F.coalesce("more", F.lit(0.0))).alias("score"))
